@@ -29,15 +29,20 @@ def _doubles(raw: DataFrame, names: list[str], upper: bool = False) -> list:
     return out
 
 
-def clean_zip_panel(raw: DataFrame) -> DataFrame:
-    """Typed ZIP panel: five-digit ``_zip``, month-start ``_period``, double metrics."""
-    require_columns(raw, config.ZIP_REQUIRED, "zip_history")
-    return raw.select(
+def zip_panel_columns(raw: DataFrame) -> list:
+    """The cleaned ZIP panel columns as expressions over a raw source."""
+    return [
         normalize_zip("postal_code").alias("_zip"),
         F.col("zip_name").cast("string").alias("zip_name"),
         parse_period("month_date_yyyymm").alias("_period"),
         *_doubles(raw, config.ZIP_METRICS),
-    )
+    ]
+
+
+def clean_zip_panel(raw: DataFrame) -> DataFrame:
+    """Typed ZIP panel: five-digit ``_zip``, month-start ``_period``, double metrics."""
+    require_columns(raw, config.ZIP_REQUIRED, "zip_history")
+    return raw.select(*zip_panel_columns(raw))
 
 
 def clean_county_panel(raw: DataFrame) -> DataFrame:
