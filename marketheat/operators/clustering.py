@@ -89,8 +89,18 @@ def cluster_markets(
         n = data.count()
         if n < k:
             return xs.select("*", F.lit(None).cast("int").alias("cluster_id"), F.lit(None).cast("string").alias("cluster_label"))
+        # One row per market: a few partitions suffice until the population is
+        # large, and each Lloyd iteration then schedules only that many tasks.
+        parts = max(1, min(xs.sparkSession.sparkContext.defaultParallelism, n // 50_000 + 1))
+        if parts < data.rdd.getNumPartitions():
+            narrowed = data.coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)
+            narrowed.count()
+            data.unpersist()
+            data = narrowed
         seeds = [seed + i for i in range(max(1, starts))]
-        with ThreadPoolExecutor(max_workers=min(len(seeds), 4)) as pool:
+        # Restarts are independent Spark jobs over the cached input; submitting
+        # them from threads lets the scheduler run them side by side.
+        with ThreadPoolExecutor(max_workers=min(len(seeds), 16)) as pool:
             fits = list(pool.map(lambda s: _fit(data, k, s, max_iter), seeds))
         _, _, best = min(fits, key=lambda t: (t[0], t[1]))
         assigned = best.transform(data).select(key, score, "raw_label")
