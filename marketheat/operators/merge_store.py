@@ -1,7 +1,8 @@
 """A merged tracker table: one current row per grain, updated in place by partition.
 
-The table is partitioned by the month of ``PERIOD_END`` (part of the grain,
-so a grain never spans partitions). A merge reads only the partitions the
+The table is partitioned by the year of ``PERIOD_END`` (part of the grain,
+so a grain never spans partitions); a publication restates recent periods,
+so a merge touches one or two partitions. A merge reads only the partitions the
 incoming rows touch, resolves each grain to its latest publication, and
 replaces just those partitions. Merging is idempotent: merging the same
 rows again, or rows already merged, rewrites identical partitions.
@@ -17,12 +18,12 @@ from marketheat.operators.tracker import current_rows
 from marketheat.session import materialize
 from marketheat.sources.sinks import replace_partitions
 
-PART = "period_month"
+PART = "period_year"
 
 
 def _part_col() -> F.Column:
-    m = F.substring(F.col("PERIOD_END"), 1, 7)
-    return F.when(m.rlike(r"^[0-9]{4}-[0-9]{2}$"), m).otherwise(F.lit("none"))
+    y = F.substring(F.col("PERIOD_END"), 1, 4)
+    return F.when(y.rlike(r"^[0-9]{4}$"), y).otherwise(F.lit("none"))
 
 
 class MergedTable:

@@ -72,7 +72,13 @@ def materialize(df: DataFrame) -> DataFrame:
     unlike a cache or a local checkpoint.
     """
     storage_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Writing a reliable checkpoint runs a second job over its input; caching
+    # first lets that job read the cached rows instead of recomputing them.
+    df = df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 _SHIPPED: set[str] = set()
