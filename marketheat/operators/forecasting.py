@@ -179,3 +179,14 @@ def label_forecasts(forecast: DataFrame, scores: DataFrame, key: str = "_zip", n
     )
     kind = F.when(F.col("is_forecast"), F.lit("Forecast")).otherwise(F.lit("Historical"))
     return joined.select(*forecast.columns, label.alias("label"), kind.alias("kind"))
+
+
+def forecast_pivot(forecast: DataFrame, markets: list[str], key: str = "_zip") -> DataFrame:
+    """Future ``yhat`` as a month-by-market matrix, one column per chosen market.
+
+    The market list is given (a short pick list), so the pivot values are
+    explicit and Spark plans a single aggregation without first scanning for
+    distinct keys.
+    """
+    future = forecast.where(F.col("is_forecast")).where(F.col(key).isin(list(markets)))
+    return future.groupBy("ds").pivot(key, list(markets)).agg(F.first("yhat")).orderBy("ds")

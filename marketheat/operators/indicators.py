@@ -48,6 +48,15 @@ def latest_values(series: DataFrame) -> DataFrame:
     return out.orderBy("series_id")
 
 
+def year_ago_change(series: DataFrame) -> DataFrame:
+    """Per series: latest value minus the last value dated on or before one year earlier.
+
+    A backward as-of lookup with no tolerance limit, written as a conditional
+    maximum relative to each series' last date rather than a range join.
+    """
+    return latest_values(series).select("series_id", "date", "value", "change_1y")
+
+
 def series_coverage(series: DataFrame, index: DataFrame) -> DataFrame:
     """Rows, non-null rows and first/last dates with data per macro series and index level."""
     macro = series.groupBy(F.col("series_id").alias("id")).agg(

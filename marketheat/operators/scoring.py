@@ -112,6 +112,24 @@ def feature_bounds(
     )
 
 
+def winsorize(df: DataFrame, cols: list[str], lo: float = config.CLIP_LO, hi: float = config.CLIP_HI) -> DataFrame:
+    """Clip each column to its own linearly interpolated quantiles; NULLs stay NULL.
+
+    Unlike the heat score, each column uses all of its own non-null values.
+    The bounds are one aggregate row, applied as literals; ``least`` and
+    ``greatest`` skip NULLs, so the clip is guarded to keep missing values.
+    """
+    qs = F.array(F.lit(lo), F.lit(hi))
+    b = df.select(*[F.percentile(c, qs).alias(c) for c in cols]).first()
+    out = df
+    for c in cols:
+        if b[c] is None:
+            continue
+        clipped = F.least(F.greatest(F.col(c), F.lit(b[c][0])), F.lit(b[c][1]))
+        out = out.withColumn(c, F.when(F.col(c).isNotNull(), clipped))
+    return out
+
+
 def _scaled(x: Column, lo, hi) -> Column:
     lo, hi = F.lit(lo) if not isinstance(lo, Column) else lo, F.lit(hi) if not isinstance(hi, Column) else hi
     clipped = F.least(F.greatest(x, lo), hi)

@@ -58,11 +58,18 @@ def seasonal_profile(points: DataFrame, ds: str = "ds") -> DataFrame:
     )
 
 
-def yoy_change(series: DataFrame, lag: int = 12, key: str = "_zip", y: str = "y") -> DataFrame:
-    """Value ``lag`` points earlier (points, not months), difference and ratio."""
+def yoy_change(series: DataFrame, lag: int = 12, key: str = "_zip", y: str = "y", last_n: int | None = None) -> DataFrame:
+    """Value ``lag`` points earlier (points, not months), difference and ratio.
+
+    With ``last_n``, only each market's latest ``last_n`` points are returned
+    (the lag still looks back over the whole series).
+    """
     w = Window.partitionBy(key).orderBy("ds")
     prev = F.lag(y, lag).over(w)
     out = series.select(key, "ds", F.col(y).alias("value"), prev.alias("prev_year"))
+    if last_n is not None:
+        back = Window.partitionBy(key).orderBy(F.col("ds").desc())
+        out = out.withColumn("_back", F.row_number().over(back)).where(F.col("_back") <= last_n).drop("_back")
     delta = F.col("value") - F.col("prev_year")
     return out.select(
         key, "ds", "value", "prev_year", delta.alias("yoy_delta"), safe_ratio(delta, F.col("prev_year")).alias("yoy_pct")

@@ -133,3 +133,11 @@ def backtest_top_markets(spark: SparkSession, data_dir: str, out: str | None = N
 
 def backtest_all_markets(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     return _learned_backtest(price_series(spark, data_dir, top=None), out)[0]
+
+
+def forecast_pivot(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Future prices of the ``n`` hottest forecast markets as a month-by-market table."""
+    scores = mining.zip_scores_unclustered(spark, data_dir)
+    fc = trend_season_forecast(spark, data_dir, scores=scores)
+    keys = [r["_zip"] for r in reports.top_markets(scores, n).select("_zip").collect()]
+    return forecasting.forecast_pivot(fc, keys)

@@ -89,3 +89,13 @@ def test_backfill_store_is_idempotent(spark, scratch):
     a = incremental.backfill_score_history(spark, table_dir("sf0.001"), months=3, store=path).count()
     b = incremental.backfill_score_history(spark, table_dir("sf0.001"), months=3, store=path).count()
     assert a == b > 0
+
+
+def test_mining_run_writes_scores_and_its_month_once(spark, scratch):
+    path = table_dir("sf0.001")
+    for _ in range(2):
+        stored = incremental.mine_and_record(spark, path, scratch)
+    hist = history.SnapshotStore(spark, os.path.join(scratch, "score_history")).read()
+    latest = inputs.zip_rows(spark, path).agg(F.max("_period")).first()[0]
+    assert [r[0] for r in hist.select("data_through").distinct().collect()] == [latest]
+    assert hist.count() == stored.count() > 0

@@ -105,3 +105,12 @@ def test_sketched_bounds_stay_within_rank_error(spark):
         pos = 1 + p * (n - 1)
         rank = vals.index(got) + 1
         assert abs(rank - pos) <= math.ceil(0.01 * n)
+
+
+def test_winsorize_clips_to_quantiles_and_keeps_nulls(spark):
+    from marketheat.operators.scoring import winsorize
+
+    rows = [(i, float(i)) for i in range(101)] + [(101, None)]
+    df = spark.createDataFrame(rows, "id int, a double")
+    got = {r["id"]: r["a"] for r in winsorize(df, ["a"]).collect()}
+    assert got[0] == 1.0 and got[100] == 99.0 and got[50] == 50.0 and got[101] is None
