@@ -65,20 +65,17 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+    """Write ``df`` once as a Parquet table in the shared storage folder and read it back.
 
     Used for small results read by several later aggregates (a cross-section
-    of one row per market). A reliable checkpoint survives lost executors,
-    unlike a cache or a local checkpoint.
+    of one row per market, a tagged batch). The written table cuts the
+    lineage, survives lost executors (unlike a cache or a local checkpoint)
+    and costs one job, where an eager checkpoint costs two.
     """
-    storage_root(df.sparkSession)
-    # Writing a reliable checkpoint runs a second job over its input; caching
-    # first lets that job read the cached rows instead of recomputing them.
-    df = df.persist()
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+    spark = df.sparkSession
+    path = os.path.join(storage_root(spark), "tables", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 _SHIPPED: set[str] = set()
