@@ -52,14 +52,19 @@ class MergedTable:
     def merge(self, incoming: DataFrame) -> None:
         """Insert new grains and replace a grain only by a later publication."""
         cols = incoming.columns
-        tagged = materialize(incoming.withColumn(PART, _part_col()))
+        tagged = incoming.withColumn(PART, _part_col())
+        existing = self._table()
+        if existing is None:
+            merged = current_rows(incoming, self.grain, self.updated).withColumn(PART, _part_col())
+            replace_partitions(merged.select(*cols, PART), self.root, [PART])
+            return
+        # The partitions touched are few (years of the incoming periods), so
+        # they are listed on the driver and pruned from the existing table.
         touched = [r[0] for r in tagged.select(PART).distinct().collect()]
         if not touched:
             return
-        existing = self._table()
-        pool = tagged
-        if existing is not None:
-            old = existing.where(F.col(PART).isin(touched)).select(*cols, PART)
-            pool = old.unionByName(tagged)
+        old = existing.where(F.col(PART).isin(touched)).select(*cols, PART)
+        pool = old.unionByName(tagged)
         merged = current_rows(pool.drop(PART), self.grain, self.updated).withColumn(PART, _part_col())
+        # The merge reads the partitions it replaces, so it is written out first.
         replace_partitions(materialize(merged).select(*cols, PART), self.root, [PART])
