@@ -63,6 +63,7 @@ def test_csv_source_is_read_as_text_then_typed(spark, scratch):
 
 
 def test_macro_missing_marker_headers_and_notes(spark):
+    # File lines made up for the test, including a blank line and a trailing note.
     lines = [
         ("A.csv", 0, "observation_date,A"), ("A.csv", 1, "2026-01-01,1.5"), ("A.csv", 2, "2026-01-02,."),
         ("A.csv", 3, "2026-01-03,2.5"), ("A.csv", 4, ""), ("A.csv", 5, "a trailing note"),
@@ -106,6 +107,7 @@ def test_price_index_layouts_stack(spark):
 
 
 def test_demographics_sentinels_and_rate(spark):
+    # Responses made up for the test, in the layout the demographics API returns.
     header = ["NAME", "B25003_002E", "B19013_001E", "B25003_001E", "B01003_001E", "B25064_001E", "B25071_001E", "zip code tabulation area"]
     resp1 = json.dumps([header, ["ZCTA5 00001", "150", "-666666666", "200", "1000", "900", "30.1", "00001"], ["ZCTA5 00002", "0", "5", "0", None, "x", "1", "00002"]])
     resp2 = json.dumps([header, ["ZCTA5 00002", "1", "5", "4", "10", "1", "1", "00002"]])
@@ -116,6 +118,7 @@ def test_demographics_sentinels_and_rate(spark):
 
 
 def probes_and_manifest(spark):
+    # Object names and validators made up for the test.
     probes = spark.createDataFrame(
         [
             ("a", True, False, '"1"', None, None), ("b", True, True, '"1"', None, None), ("c", True, True, '"1"', None, None),

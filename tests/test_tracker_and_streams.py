@@ -21,6 +21,7 @@ def rows(spark, data):
 
 
 def test_latest_publication_wins_and_merge_is_idempotent(spark, scratch):
+    # Tracker rows made up for the test.
     t1, t2 = dt.datetime(2026, 1, 1), dt.datetime(2026, 2, 1)
     a = rows(spark, [("zip code", "Zip Code: 00001", "2025-12-31", 30, "All Residential", 1.0, t1)] * 2)
     b = rows(spark, [("zip code", "Zip Code: 00001", "2025-12-31", 30, "All Residential", 2.0, t2), ("zip code", "Zip Code: 00002", "", 30, "All Residential", 5.0, t1)])
