@@ -33,6 +33,51 @@ def zip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return zip_panel(spark, data_dir).where(F.col("_zip").isNotNull() & F.col("_period").isNotNull())
 
 
+def month_start_minus(d, months: int):
+    """The first day of the month ``months`` before the month of ``d``."""
+    n = d.year * 12 + d.month - 1 - months
+    return d.replace(year=n // 12, month=n % 12 + 1, day=1)
+
+
+def rows_since(raw_df: DataFrame, cleaner, key: str, cutoff) -> DataFrame:
+    """Keyed panel rows with ``_period >= cutoff``, the cut also applied to the raw text.
+
+    A month at or after the cut-off is written ``yyyymm`` (maybe with ``.0``),
+    which sorts at or after the cut-off's ``yyyymm`` as text; so the raw
+    predicate keeps every row the exact one keeps, and it reaches the Parquet
+    scan, where row-group statistics skip older months.
+    """
+    text = cutoff.strftime("%Y%m")
+    m = F.col("month_date_yyyymm")
+    pre = raw_df.where(m >= text) if dict(raw_df.dtypes).get("month_date_yyyymm") == "string" else raw_df
+    rows = cleaner(pre)
+    return rows.where(F.col(key).isNotNull() & (F.col("_period") >= F.lit(cutoff)))
+
+
+def latest_period(rows: DataFrame):
+    return rows.agg(F.max("_period")).first()[0]
+
+
+def zip_window(spark: SparkSession, data_dir: str, lookback: int) -> DataFrame:
+    """ZIP panel rows of the trailing ``lookback`` months before the table-wide latest."""
+    latest = latest_period(zip_rows(spark, data_dir))
+    if latest is None:
+        return zip_rows(spark, data_dir).where(F.lit(False))
+    cutoff = month_start_minus(latest, lookback - 1)
+    return rows_since(raw(spark, data_dir, "zip_history"), clean_zip_panel, "_zip", cutoff)
+
+
+def county_window(spark: SparkSession, data_dir: str, lookback: int):
+    rows = county_rows(spark, data_dir)
+    if rows is None:
+        return None
+    latest = latest_period(rows)
+    if latest is None:
+        return rows.where(F.lit(False))
+    cutoff = month_start_minus(latest, lookback - 1)
+    return rows_since(raw(spark, data_dir, "county_history"), clean_county_panel, "county_fips", cutoff)
+
+
 def county_panel(spark: SparkSession, data_dir: str):
     """The cleaned county panel, or None when the optional source is absent."""
     return read_county_panel(spark, table_path(data_dir, "county_history"))

@@ -29,12 +29,20 @@ def zip_scores(rows: DataFrame, lookback: int = config.LOOKBACK, approx: bool =
 
 
 def zip_cross_section(spark: SparkSession, data_dir: str, lookback: int = config.LOOKBACK) -> DataFrame:
-    """The ZIP cross-section (means over the trailing window) before scoring."""
-    rows = inputs.zip_rows(spark, data_dir)
-    window = trailing_months(rows, lookback)
+    """The ZIP cross-section (means over the trailing window) before scoring.
+
+    The window's cut-off reaches the Parquet scan, so only the latest
+    months' row groups are read for the aggregation.
+    """
+    window = inputs.zip_window(spark, data_dir, lookback)
     return materialize(cross_section(window, "_zip", "zip_name", config.ZIP_METRICS, max(1, lookback - 1)))
 
 
+def zip_scores_of(spark: SparkSession, data_dir: str, lookback: int = config.LOOKBACK, approx: bool = False) -> DataFrame:
+    """Heat-scored ZIP cross-section of a table folder (no clusters)."""
+    return heat_score(zip_cross_section(spark, data_dir, lookback), approx=approx).select(*ZIP_SCORE_COLUMNS)
+
+
 def zip_scores_with_clusters(rows: DataFrame, lookback: int = config.LOOKBACK, starts: int = config.CLUSTER_STARTS) -> DataFrame:
     scores = zip_scores(rows, lookback)
     return cluster_markets(scores, starts=starts).select(*ZIP_SCORE_COLUMNS, "cluster_id", "cluster_label")
@@ -42,7 +50,8 @@ def zip_scores_with_clusters(rows: DataFrame, lookback: int = config.LOOKBACK, s
 
 def mine_zip_scores(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Score and cluster every ZIP market; optionally replace the stored table."""
-    result = zip_scores_with_clusters(inputs.zip_rows(spark, data_dir))
+    scores = zip_scores_of(spark, data_dir)
+    result = cluster_markets(scores).select(*ZIP_SCORE_COLUMNS, "cluster_id", "cluster_label")
     if out:
         return write_table(result, out)
     return result
@@ -50,7 +59,7 @@ def mine_zip_scores(spark: SparkSession, data_dir: str, out: str | None = None)
 
 def zip_scores_unclustered(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ZIP cross-section with heat scores, for jobs that need no clusters."""
-    return zip_scores(inputs.zip_rows(spark, data_dir))
+    return zip_scores_of(spark, data_dir)
 
 
 def county_scores(rows: DataFrame, lookback: int = config.LOOKBACK) -> DataFrame:
@@ -60,10 +69,11 @@ def county_scores(rows: DataFrame, lookback: int = config.LOOKBACK) -> DataFrame
 
 def mine_county_scores(spark: SparkSession, data_dir: str, out: str | None = None):
     """Score every county with the listing weights; None when the source is absent."""
-    rows = inputs.county_rows(spark, data_dir)
-    if rows is None:
+    window = inputs.county_window(spark, data_dir, config.LOOKBACK)
+    if window is None:
         return None
-    result = county_scores(rows)
+    xs = cross_section(window, "county_fips", "county_name", config.COUNTY_METRICS, max(1, config.LOOKBACK - 1))
+    result = heat_score(materialize(xs)).select(*COUNTY_SCORE_COLUMNS)
     return write_table(result, out) if out else result
 
 

@@ -105,7 +105,7 @@ def approx_feature_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heat_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heat scores with sketched clip bounds, for very large populations."""
-    return mining.zip_scores(inputs.zip_rows(spark, data_dir), approx=True)
+    return mining.zip_scores_of(spark, data_dir, approx=True)
 
 
 def market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
