@@ -27,47 +27,46 @@ FORECAST_COLUMNS = ["_zip", "ds", "yhat", "yhat_lower", "yhat_upper", "is_foreca
 BACKTEST_COLUMNS = ["_zip", "ds", "actual", "yhat", "yhat_lower", "yhat_upper", "abs_pct_error"]
 
 
-def _fitted_trend_season(series: DataFrame, key: str, min_history: int) -> DataFrame:
-    """Series points with the per-market fit: a, b, t, month effect, fitted yhat and sd."""
+def _fit_columns(s: DataFrame, key: str, train) -> DataFrame:
+    """Per-point columns of the trend and month-effect fit over the ``train`` points.
+
+    Every statistic is a window aggregate over the market (or market and
+    calendar month) restricted to training points by a condition, so the
+    held-out points ride along without affecting the fit, and the whole fit
+    is one pass over data already partitioned by market.
+    """
     w = Window.partitionBy(key)
-    s = series.withColumn("_n", F.count(F.lit(1)).over(w)).where(F.col("_n") >= min_history)
-    s = s.withColumn("_t", month_index(F.col("ds"), F.min("ds").over(w)).cast("double"))
-    s = s.withColumn("_a", F.regr_intercept("y", "_t").over(w)).withColumn("_b", F.regr_slope("y", "_t").over(w))
+    yt = F.when(train, F.col("y"))
+    s = s.withColumn("_t", month_index(F.col("ds"), F.min(F.when(train, F.col("ds"))).over(w)).cast("double"))
+    tt = F.when(train, F.col("_t"))
+    s = s.withColumn("_a", F.regr_intercept(yt, tt).over(w)).withColumn("_b", F.regr_slope(yt, tt).over(w))
     s = s.withColumn("_m", F.month("ds"))
-    resid = F.col("y") - F.col("_a") - F.col("_b") * F.col("_t")
+    resid = F.when(train, F.col("y") - F.col("_a") - F.col("_b") * F.col("_t"))
     s = s.withColumn("_s", F.avg(resid).over(Window.partitionBy(key, "_m")))
     s = s.withColumn("_fit", F.col("_a") + F.col("_b") * F.col("_t") + F.col("_s"))
-    return s.withColumn("_sd", F.stddev_samp(F.col("y") - F.col("_fit")).over(w))
-
-
-def _trend_season_models(fitted: DataFrame, key: str) -> DataFrame:
-    """One row per market: coefficients, last month, its index and month effects."""
-    return fitted.groupBy(key).agg(
-        F.any_value("_a").alias("_a"),
-        F.any_value("_b").alias("_b"),
-        F.any_value("_sd").alias("_sd"),
-        F.max("ds").alias("_last"),
-        F.max("_t").alias("_tlast"),
-        F.map_from_entries(F.collect_set(F.struct("_m", "_s"))).alias("_effects"),
-    )
+    s = s.withColumn("_sd", F.stddev_samp(F.when(train, F.col("y") - F.col("_fit"))).over(w))
+    s = s.withColumn("_last", F.max(F.when(train, F.col("ds"))).over(w))
+    s = s.withColumn("_tlast", F.max(tt).over(w))
+    return s.withColumn("_effects", F.map_from_entries(F.collect_set(F.when(train, F.struct("_m", "_s"))).over(w)))
 
 
-def _future(models: DataFrame, key: str, periods: int, z: float) -> DataFrame:
-    """The ``periods`` month starts after each market's last month, predicted."""
-    f = models.select("*", F.explode(F.sequence(F.lit(1), F.lit(periods))).alias("_h"))
-    ds = F.add_months(F.col("_last"), F.col("_h"))
-    f = f.withColumn("ds", ds)
-    eff = F.coalesce(F.try_element_at(F.col("_effects"), F.month("ds")), F.lit(0.0))
-    yhat = F.col("_a") + F.col("_b") * (F.col("_tlast") + F.col("_h")) + eff
-    half = F.lit(z) * F.col("_sd") * F.sqrt(1.0 + F.col("_h") / 12.0)
-    return f.select(
-        key,
-        "ds",
+def _predicted(t: F.Column, month: F.Column) -> F.Column:
+    eff = F.coalesce(F.try_element_at(F.col("_effects"), month), F.lit(0.0))
+    return F.col("_a") + F.col("_b") * t + eff
+
+
+def _half(z: float, h: F.Column) -> F.Column:
+    return F.lit(z) * F.col("_sd") * F.sqrt(1.0 + h / 12.0)
+
+
+def _row(key: str, ds: F.Column, yhat: F.Column, half: F.Column, future: bool) -> F.Column:
+    return F.struct(
+        F.col(key).alias(key),
+        ds.alias("ds"),
         yhat.alias("yhat"),
         (yhat - half).alias("yhat_lower"),
         (yhat + half).alias("yhat_upper"),
-        F.lit(True).alias("is_forecast"),
-        "_h",
+        F.lit(future).alias("is_forecast"),
     )
 
 
@@ -81,20 +80,22 @@ def trend_season_forecast(
     """Fitted rows of every series month plus ``periods`` future months per market.
 
     ``yhat = a + b*t + s_month``; the half-width is ``z * sd * sqrt(1 + h/12)``
-    with ``h`` months past the last series month (0 for fitted rows).
+    with ``h`` months past the last series month (0 for fitted rows). The
+    market's last point also emits its future months, so fitted and future
+    rows come from one pass.
     """
-    fitted = _fitted_trend_season(series, key, min_history)
-    half0 = F.lit(z) * F.col("_sd")
-    past = fitted.select(
-        key,
-        "ds",
-        F.col("_fit").alias("yhat"),
-        (F.col("_fit") - half0).alias("yhat_lower"),
-        (F.col("_fit") + half0).alias("yhat_upper"),
-        F.lit(False).alias("is_forecast"),
-    )
-    future = _future(_trend_season_models(fitted, key), key, periods, z).drop("_h")
-    return past.unionByName(future)
+    w = Window.partitionBy(key)
+    s = series.withColumn("_n", F.count(F.lit(1)).over(w)).where(F.col("_n") >= min_history)
+    s = _fit_columns(s, key, F.lit(True))
+    fitted = _row(key, F.col("ds"), F.col("_fit"), _half(z, F.lit(0.0)), False)
+
+    def future(h):
+        ds = F.add_months(F.col("_last"), h)
+        return _row(key, ds, _predicted(F.col("_tlast") + h, F.month(ds)), _half(z, h.cast("double")), True)
+
+    ahead = F.transform(F.sequence(F.lit(1), F.lit(periods)), future)
+    out = F.when(F.col("ds") == F.col("_last"), F.concat(F.array(fitted), ahead)).otherwise(F.array(fitted))
+    return s.select(F.inline(out))
 
 
 def split_train_test(series: DataFrame, horizon: int, min_history: int, key: str = "_zip") -> DataFrame:
@@ -125,13 +126,24 @@ def trend_season_backtest(
 
     Predictions cover the ``horizon`` calendar months after the last training
     month, so with gaps some held-out points find no prediction and drop out.
+    The fit only aggregates training points, so held-out values cannot
+    affect it; each held-out point is predicted in place, without a join.
     """
     split = split_train_test(series, horizon, min_history, key)
-    train = split.where(~F.col("is_test")).select(key, "ds", "y")
-    test = split.where(F.col("is_test")).select(key, "ds", "y")
-    models = _trend_season_models(_fitted_trend_season(train, key, 1), key)
-    predicted = _future(models, key, horizon, z)
-    return score_holdout(test, predicted, min_plausible, key)
+    s = _fit_columns(split, key, ~F.col("is_test"))
+    h = F.col("_t") - F.col("_tlast")
+    s = s.where(F.col("is_test") & (h >= 1) & (h <= horizon) & (F.col("y") >= min_plausible))
+    yhat = _predicted(F.col("_t"), F.col("_m"))
+    half = _half(z, h)
+    return s.select(
+        key,
+        "ds",
+        F.col("y").alias("actual"),
+        yhat.alias("yhat"),
+        (yhat - half).alias("yhat_lower"),
+        (yhat + half).alias("yhat_upper"),
+        (F.abs(F.col("y") - yhat) / F.col("y")).alias("abs_pct_error"),
+    )
 
 
 def mape_summary(backtest: DataFrame, key: str = "_zip") -> DataFrame:
