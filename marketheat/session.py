@@ -85,8 +85,8 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers that run its functions.
 
     When the package is not installed where workers can import it, a zip of
-    it is written once per application under the shared storage root and
-    added with ``addPyFile``, which distributes it to every executor.
+    it is built once per application and added with ``addPyFile``, which
+    distributes it to every executor.
     """
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
@@ -94,13 +94,14 @@ def ship_package(spark: SparkSession) -> None:
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(pkg_dir)
     if "site-packages" not in root:
-        target = os.path.join(storage_root(spark), f"pyfiles-{uuid.uuid4().hex[:8]}")
-        os.makedirs(target, exist_ok=True)
+        # The archive is code, not data: it is built on the driver and
+        # ``addPyFile`` copies it to every executor, whatever the storage.
+        target = tempfile.mkdtemp(prefix="marketheat-pyfiles-")
         archive = os.path.join(target, "marketheat.zip")
         with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
             for folder, _, files in os.walk(pkg_dir):
                 for f in files:
-                    if f.endswith(".py") or f.endswith(".sql"):
+                    if f.endswith(".py"):
                         full = os.path.join(folder, f)
                         zf.write(full, os.path.relpath(full, root))
         sc.addPyFile(archive)

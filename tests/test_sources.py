@@ -172,3 +172,25 @@ def test_quarantine_keeps_every_row_once(spark):
     assert good.count() == 3 and bad.count() == 3
     assert sorted(r["reason"] for r in bad.collect()) == ["bad key", "bad month", "missing key"]
     assert clean_zip_panel(raw).count() == 6
+
+
+def test_gzipped_tsv_tracker_export(spark, scratch):
+    import gzip
+
+    from marketheat.sources.panels import read_sales_panel
+
+    cols = ["PERIOD_BEGIN"] + config.SALES_REQUIRED + ["LAST_UPDATED"]
+    # Export lines made up for the test: a kept ZIP row, a metro row and a row of another property type.
+    lines = ["\t".join(cols)]
+    metrics = ["350000", "0.05", "30", "-2", "12", "0.1", "0.4", "1.01"]
+    lines.append("\t".join(["2026-08-01", "2026-08-31", "30", "zip code", "Zip Code: 00731", "All Residential", *metrics, "2026-09-20 10:00:00"]))
+    lines.append("\t".join(["2026-08-01", "2026-08-31", "30", "metro", "Some Metro, ST", "All Residential", *metrics, "2026-09-20 10:00:00"]))
+    lines.append("\t".join(["2026-08-01", "2026-08-31", "30", "zip code", "Zip Code: 00731", "Townhouse", *metrics, "2026-09-20 10:00:00"]))
+    path = os.path.join(scratch, "tracker.tsv.gz")
+    with gzip.open(path, "wt") as f:
+        f.write("\n".join(lines) + "\n")
+    rows = read_sales_panel(spark, path).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert r["_zip"] == "00731" and r["_period"] == dt.date(2026, 8, 31) and r["period_duration"] == 30
+    assert r["median_sale_price"] == 350000.0 and r["avg_sale_to_list"] == 1.01
