@@ -55,3 +55,8 @@ def require_columns(df: DataFrame, required: list[str], source: str) -> DataFram
         raise SchemaError(source, missing)
     return df
 
+
+
+def read_checked(spark: SparkSession, path: str, required: list[str], source: str, sep: str | None = None) -> DataFrame:
+    """Open a landed source and fail, naming every missing column, before reading rows."""
+    return require_columns(open_source(spark, path, sep=sep), required, source)
