@@ -8,7 +8,6 @@ County and sales scores repeat the scoring on their own sources.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketheat import config
 from marketheat.operators.clustering import cluster_markets
