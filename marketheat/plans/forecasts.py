@@ -99,12 +99,22 @@ def hot_markets_outlook(spark: SparkSession, data_dir: str, n: int = 25) -> Data
     return out.select("rank", "_zip", "label", "heat_score", "current_price", "projected_price", "change_pct").orderBy("rank")
 
 
-def _learned_forecast(series: DataFrame, out: str | None, periods: int, min_history: int) -> tuple[DataFrame, DataFrame]:
-    run = materialize(learned.forecast_markets(series, periods, min_history))
-    result = learned.results(run)
+def _store(run: DataFrame, out: str | None, name: str) -> tuple[DataFrame, DataFrame]:
+    """Result rows and skipped markets of a per-market run; given ``out``, both are stored.
+
+    The run is materialised once, so the Python fits run a single time for
+    both outputs.
+    """
+    run = materialize(run)
+    result, skips = learned.results(run), learned.skipped(run)
     if out:
-        result = write_table(result, out)
-    return result, learned.skipped(run)
+        result = write_table(result, f"{out}/{name}")
+        skips = write_table(skips, f"{out}/skipped_markets")
+    return result, skips
+
+
+def _learned_forecast(series: DataFrame, out: str | None, periods: int, min_history: int) -> tuple[DataFrame, DataFrame]:
+    return _store(learned.forecast_markets(series, periods, min_history), out, "forecasts")
 
 
 def forecast_top_markets(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -119,11 +129,7 @@ def forecast_all_markets(spark: SparkSession, data_dir: str, metric: str = "medi
 
 
 def _learned_backtest(series: DataFrame, out: str | None) -> tuple[DataFrame, DataFrame]:
-    run = materialize(learned.backtest_markets(series))
-    result = learned.results(run)
-    if out:
-        result = write_table(result, out)
-    return result, learned.skipped(run)
+    return _store(learned.backtest_markets(series), out, "backtest")
 
 
 def backtest_top_markets(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
