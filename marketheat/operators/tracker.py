@@ -9,7 +9,7 @@ the shuffle instead of sending every version to one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketheat import config
@@ -23,18 +23,16 @@ def latest_publication(
     """Rows carrying their grain's greatest publication time; identical rows once.
 
     Several distinct rows of the latest publication all stay. Exact copies
-    collapse map-side in the ``distinct``; the per-grain maximum is a partial
-    aggregate; the semi-join is keyed by grain *and* publication time, so a
-    grain restated in every publication is spread over tasks by its
-    timestamps instead of landing in one task.
+    collapse map-side in the ``distinct`` first, so a group of copies never
+    reaches one task; the window is then partitioned by the whole grain (a
+    period is part of it), so a hot region is spread over its many grains
+    and each window partition holds one row per distinct version.
     """
-    keys = list(grain) + [updated]
+    w = Window.partitionBy(*grain)
     rows = panel.distinct()
-    latest = rows.groupBy(*grain).agg(F.max(updated).alias(updated))
-    latest = latest.select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(keys)])
-    # Null-safe keys: a missing duration is still a grain of its own.
-    cond = [F.col(c).eqNullSafe(F.col(f"_k{i}")) for i, c in enumerate(keys)]
-    return rows.join(latest, on=cond, how="left_semi")
+    return rows.withColumn("_latest", F.max(updated).over(w)).where(
+        F.col(updated).eqNullSafe(F.col("_latest"))
+    ).drop("_latest")
 
 
 def current_rows(

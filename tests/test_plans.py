@@ -32,9 +32,23 @@ def test_sales_filters_are_pushed_and_columns_pruned(spark):
     assert "MEDIAN_LIST_PPSF" not in p
 
 
-def test_latest_publication_uses_no_window(spark):
+def test_latest_publication_collapses_copies_before_the_grain_window(spark):
     p = plan(latest_publication(inputs.sales_panel(spark, table_dir("sf0.01"))))
-    assert "Window" not in p
+    tree = p.split("\n\n")[0]
+    assert "Window" in tree and "HashAggregate" in tree
+    assert tree.index("Window") < tree.rindex("HashAggregate")
+
+
+def test_latest_publication_with_a_hot_group_of_copies(spark):
+    import datetime as dt
+
+    t1, t2 = dt.datetime(2026, 1, 1), dt.datetime(2026, 2, 1)
+    base = [("00731", dt.date(2026, 8, 31), 30, t1, 1.0)] * 300 + [("00731", dt.date(2026, 8, 31), 30, t2, 2.0)] * 300
+    other = [(f"{i:05d}", dt.date(2026, 8, 31), 30, t1, float(i)) for i in range(1, 300)]
+    df = spark.createDataFrame(base + other, "_zip string, _period date, period_duration int, last_updated timestamp, v double")
+    got = latest_publication(df.repartition(8)).collect()
+    assert len(got) == 300
+    assert [r["v"] for r in got if r["_zip"] == "00731"] == [2.0]
 
 
 def test_series_shuffle_once_by_market_after_monthly_preaggregation(spark):
