@@ -60,3 +60,49 @@ def test_macro_load_fails_when_no_series_remains(spark, scratch):
 def test_required_lists_are_exact():
     assert config.ZIP_CURRENT_REQUIRED == ["postal_code", "zip_name", "median_listing_price"]
     assert len(config.SALES_REQUIRED) == 13
+
+
+def test_refresh_leaves_failed_source_state_untouched(spark, scratch):
+    from datetime import datetime, timezone
+
+    from pyspark.sql import functions as F
+
+    from marketheat.plans.refresh import refresh_all, source_of
+
+    data = os.path.join(scratch, "landed")
+    names = SOURCES + ["hpi_state", "hpi_metro", "acs_responses", "fetch_manifest", "source_probes"]
+    copy_tables(spark, data, drop=("sales_tracker", "MEDIAN_DOM"), names=names)
+    t = datetime(2026, 11, 1, tzinfo=timezone.utc)
+    manifest = refresh_all(spark, data, os.path.join(scratch, "out"), t, force=True)
+    old = spark.read.parquet(os.path.join(data, "fetch_manifest.parquet"))
+    tracker_now = manifest.where(source_of(F.col("name")) == "sales_tracker")
+    tracker_before = old.where(source_of(F.col("name")) == "sales_tracker")
+    assert sorted(map(tuple, tracker_now.collect())) == sorted(map(tuple, tracker_before.collect()))
+    assert os.path.isdir(os.path.join(scratch, "out", "market_scores"))
+    assert not os.path.exists(os.path.join(scratch, "out", "sales_scores"))
+    assert manifest.where(F.col("fetched_at") == F.lit(t)).count() > 0
+
+
+def test_refresh_rebuilds_only_changed_sources(spark, scratch):
+    from datetime import datetime, timezone
+
+    from pyspark.sql import functions as F
+
+    from marketheat.plans.refresh import refresh_all, source_of
+
+    data = os.path.join(scratch, "landed")
+    names = SOURCES + ["hpi_state", "hpi_metro", "acs_responses", "fetch_manifest", "source_probes"]
+    copy_tables(spark, data, names=names)
+    changed = {
+        r[0]
+        for r in incremental.detect_source_changes(spark, data)
+        .where(F.col("changed"))
+        .select(source_of(F.col("name")))
+        .distinct()
+        .collect()
+    }
+    out = os.path.join(scratch, "out")
+    refresh_all(spark, data, out, datetime(2026, 11, 1, tzinfo=timezone.utc))
+    built = {"zip_history": "market_scores", "county_history": "county_scores", "sales_tracker": "sales_scores", "macro": "macro_series"}
+    for source, table in built.items():
+        assert os.path.isdir(os.path.join(out, table)) == (source in changed), source
