@@ -16,7 +16,7 @@ from __future__ import annotations
 import os
 import shutil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketheat import config
@@ -32,8 +32,12 @@ MOMENTUM_COLUMNS = ["_zip", "zip_name", "heat_score_prev", "heat_score_latest",
 
 def snapshot_rows(scores: DataFrame, data_through) -> DataFrame:
     """A month's snapshot rows: every market of ``scores``, scored or not."""
-    d = data_through if not isinstance(data_through, str) else F.lit(data_through).cast("date")
-    d = F.lit(d) if not hasattr(d, "alias") else d
+    if isinstance(data_through, Column):
+        d = data_through
+    elif isinstance(data_through, str):
+        d = F.lit(data_through).cast("date")
+    else:
+        d = F.lit(data_through)
     return scores.select(
         d.cast("date").alias("data_through"),
         "_zip",

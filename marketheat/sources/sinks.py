@@ -1,10 +1,10 @@
 """Writing result tables.
 
 A result table is replaced as a whole; a partitioned table (the snapshot
-history) is written with dynamic partition overwrite, so only the
-partitions present in the new data are replaced. A plan must never
-overwrite a path it is reading, so replacing writes go through a fresh
-folder when the source and target coincide.
+history, the merged tracker) is written with dynamic partition overwrite,
+so only the partitions present in the new data are replaced. A plan must
+never overwrite a path it is reading: callers that rewrite partitions they
+read first materialise the new rows elsewhere.
 """
 
 from __future__ import annotations
