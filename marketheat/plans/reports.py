@@ -7,6 +7,8 @@ statistics inside scoring and clustering.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,9 +61,15 @@ def cluster_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_providers(spark: SparkSession, data_dir: str) -> DataFrame:
-    listing = mining.zip_scores_unclustered(spark, data_dir)
-    sales = mining.mine_sales_scores(spark, data_dir)
-    return reports.compare_providers(listing, sales)
+    """Listing and sales scores of the same ZIPs side by side.
+
+    The two providers' scores are independent, so their fitting jobs are
+    submitted from two threads and the scheduler runs them concurrently.
+    """
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        listing = pool.submit(mining.zip_scores_unclustered, spark, data_dir)
+        sales = pool.submit(mining.mine_sales_scores, spark, data_dir)
+        return reports.compare_providers(listing.result(), sales.result())
 
 
 def provider_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
