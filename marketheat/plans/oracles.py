@@ -478,6 +478,42 @@ QUARANTINED_ROWS = f"""SELECT postal_code, zip_name, month_date_yyyymm, reason F
   FROM (SELECT *, {ZIP_KEY} AS k, {_period('month_date_yyyymm')} AS p FROM zip_history)
 ) WHERE reason IS NOT NULL"""
 
+def _grouped_heat(src: str, weights: dict[str, float], group: str) -> str:
+    fs = list(weights)
+    valid = " AND ".join(f"{f} IS NOT NULL" for f in fs)
+    bounds = ", ".join(f"quantile_cont({f}, {config.CLIP_LO}) AS {f}_lo, quantile_cont({f}, {config.CLIP_HI}) AS {f}_hi" for f in fs)
+    terms = " + ".join(
+        f"({w!r}) * (CASE WHEN {f}_hi > {f}_lo THEN (least(greatest({f}, {f}_lo), {f}_hi) - {f}_lo) / ({f}_hi - {f}_lo) ELSE 0.0 END)"
+        for f, w in weights.items()
+    )
+    return f"""g_bounds AS (SELECT {group}, {bounds} FROM {src} WHERE {valid} GROUP BY {group}),
+g_raw AS (
+  SELECT s.*, CASE WHEN {valid} THEN {terms} END AS _raw
+  FROM {src} s LEFT JOIN g_bounds b USING ({group})
+),
+g_scored AS (
+  SELECT r.* EXCLUDE (_raw), 100.0 * (_raw - mn) / (mx - mn + 1e-9) AS heat_score
+  FROM g_raw r LEFT JOIN (SELECT {group}, min(_raw) AS mn, max(_raw) AS mx FROM g_raw GROUP BY {group}) USING ({group})
+)"""
+
+
+# The snapshot of every one of the twelve latest months, each scored on the
+# panel as it stood then (run-time column left out).
+BACKFILLED_SNAPSHOTS = f"""WITH {ZIP_PANEL},
+ends AS (SELECT DISTINCT _period AS data_through FROM zip_rows ORDER BY data_through DESC LIMIT 12),
+assigned AS (
+  SELECT e.data_through, r.* FROM zip_rows r JOIN ends e
+    ON r._period <= e.data_through AND r._period >= CAST(e.data_through - INTERVAL 2 MONTH AS DATE)
+),
+xs AS (
+  SELECT data_through, _zip,
+         arg_max(zip_name, strftime(_period, '%Y%m%d') || zip_name) FILTER (WHERE zip_name IS NOT NULL) AS zip_name,
+         {', '.join(f'avg({m}) AS {m}' for m in config.ZIP_METRICS)}
+  FROM assigned GROUP BY data_through, _zip HAVING count(DISTINCT _period) >= 2
+),
+{_grouped_heat("xs", _LIST_W, "data_through")}
+SELECT data_through, _zip, zip_name, {', '.join(config.SNAPSHOT_FEATURES)}, heat_score FROM g_scored"""
+
 # Query name -> reference SQL of its exact result.
 ORACLES: dict[str, str] = {
     "read_zip_panel": READ_ZIP_PANEL,

@@ -84,3 +84,10 @@ def test_source_freshness_matches_reference_sql(spark):
     path = table_dir("sf0.01")
     got = incremental.source_freshness(spark, path, datetime(2026, 11, 1, tzinfo=timezone.utc))
     same_rows(spark_rows(got), duck_rows(duck(path), oracles.LOAD_AGE))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_backfilled_history_matches_reference_sql(spark, folder):
+    path = table_dir(folder)
+    got = incremental.backfill_score_history(spark, path).drop("snapshot_at")
+    same_rows(spark_rows(got), duck_rows(duck(path), oracles.BACKFILLED_SNAPSHOTS))
