@@ -67,6 +67,34 @@ def zip_window(spark: SparkSession, data_dir: str, lookback: int) -> DataFrame:
     return rows_since(raw(spark, data_dir, "zip_history"), clean_zip_panel, "_zip", cutoff)
 
 
+def months_before(d, months: int):
+    """``d`` moved back by calendar months, the day clamped to the month's length."""
+    import calendar
+
+    n = d.year * 12 + d.month - 1 - months
+    y, m = n // 12, n % 12 + 1
+    return d.replace(year=y, month=m, day=min(d.day, calendar.monthrange(y, m)[1]))
+
+
+def sales_window(spark: SparkSession, data_dir: str, lookback: int) -> DataFrame:
+    """Sales panel rows of the trailing ``lookback`` months before the latest period end.
+
+    The period is part of a tracker grain, so cutting before choosing each
+    grain's latest publication gives the same rows and shuffles only the
+    window. The cut also reaches the scan as text: ISO dates at or after the
+    cut-off sort after it, and values that start below ``'0'`` (blank or
+    space-padded) are kept for the exact parse.
+    """
+    source = raw(spark, data_dir, "sales_tracker")
+    latest = clean_sales_panel(source).agg(F.max("_period")).first()[0]
+    if latest is None:
+        return clean_sales_panel(source).where(F.lit(False))
+    cutoff = months_before(latest, lookback - 1)
+    end = F.col("PERIOD_END")
+    pre = source.where((end >= cutoff.isoformat()) | (end < "0"))
+    return clean_sales_panel(pre).where(F.col("_period") >= F.lit(cutoff))
+
+
 def county_window(spark: SparkSession, data_dir: str, lookback: int):
     rows = county_rows(spark, data_dir)
     if rows is None:

@@ -85,5 +85,8 @@ def sales_scores(panel: DataFrame, lookback: int = config.LOOKBACK) -> DataFrame
 
 
 def mine_sales_scores(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    result = sales_scores(inputs.sales_panel(spark, data_dir))
+    """Sales-tracker scores of a table folder; only the trailing months are shuffled."""
+    current = latest_publication(inputs.sales_window(spark, data_dir, config.LOOKBACK))
+    xs = cross_section(current, "_zip", None, config.SALES_METRICS, 1, count_name="data_periods")
+    result = heat_score(materialize(xs), config.SALES_WEIGHTS).select(*SALES_SCORE_COLUMNS)
     return write_table(result, out) if out else result

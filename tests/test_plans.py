@@ -62,3 +62,8 @@ def test_series_shuffle_once_by_market_after_monthly_preaggregation(spark):
 def test_top_market_semijoin_is_broadcast(spark):
     p = plan(forecasts.history_of_top(spark, table_dir("sf0.01")))
     assert "BroadcastHashJoin" in p or "BroadcastExchange" in p
+
+
+def test_sales_window_cut_reaches_the_scan(spark):
+    p = plan(inputs.sales_window(spark, table_dir("sf0.01"), 3))
+    assert "GreaterThanOrEqual(PERIOD_END" in p
