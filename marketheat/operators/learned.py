@@ -6,8 +6,9 @@ history, plus Fourier terms of the calendar year. Slope changes carry a
 Laplace (L1) prior, solved by iteratively reweighted ridge regression, so a
 change is only used when the data need it; an exactly linear series is fit
 with no change and no seasonality and is continued exactly. The 90%
-interval widens with the horizon: residual noise plus the uncertainty of
-future slope changes at the historical rate.
+interval widens with the horizon: residual noise (corrected for the fit's
+effective parameters) plus the error growth measured by refitting the
+series from a few earlier origins.
 
 Fits run per market inside ``groupBy(key).applyInPandas``: Spark shuffles
 each market's monthly points to one Python task, batches move by Arrow, and
@@ -57,6 +58,64 @@ def _design(t: np.ndarray, months: np.ndarray, cps: np.ndarray, order: int) -> n
     return np.column_stack(cols)
 
 
+def _fit(months: np.ndarray, ys: np.ndarray, changepoint_scale: float, seasonality_scale: float, max_changepoints: int) -> dict:
+    """Penalised least-squares fit of trend, sparse slope changes and seasonality."""
+    n = len(ys)
+    span = max(months[-1] - months[0], 1.0)
+    t = (months - months[0]) / span
+    n_cp = int(min(max_changepoints, max(0, np.floor(0.8 * n) - 1)))
+    cps = np.quantile(t[: max(1, int(np.floor(0.8 * n)))], np.linspace(0, 1, n_cp + 2)[1:-1]) if n_cp else np.array([])
+    order = 3 if n >= 24 else (2 if n >= 12 else 0)
+    X = _design(t, months, cps, order)
+    p = X.shape[1]
+    cp_idx = np.arange(2, 2 + len(cps))
+    s_idx = np.arange(2 + len(cps), p)
+    base = np.zeros(p)
+    base[s_idx] = 1.0 / seasonality_scale**2
+    delta_w = np.full(len(cps), 1.0)
+    beta = np.zeros(p)
+    A = np.eye(p)
+    for _ in range(8):
+        pen = base.copy()
+        pen[cp_idx] = delta_w / (changepoint_scale * np.sqrt(n))
+        A = X.T @ X + np.diag(pen) + 1e-12 * np.eye(p)
+        beta = np.linalg.solve(A, X.T @ ys)
+        delta_w = 1.0 / (np.abs(beta[cp_idx]) + 1e-4) if len(cps) else delta_w
+    fit = X @ beta
+    # Residual spread corrected for the fit's effective number of parameters
+    # (trace of the penalised hat matrix), so flexible fits are not overconfident.
+    p_eff = float(np.trace(X @ np.linalg.solve(A, X.T)))
+    sigma = float(np.sqrt(np.sum((ys - fit) ** 2) / max(n - p_eff, 1.0)))
+    return {"beta": beta, "cps": cps, "order": order, "origin": months[0], "span": span, "fit": fit, "sigma": sigma}
+
+
+def _predict(model: dict, months: np.ndarray) -> np.ndarray:
+    t = (months - model["origin"]) / model["span"]
+    return _design(t, months, model["cps"], model["order"]) @ model["beta"]
+
+
+def _horizon_drift(months: np.ndarray, ys: np.ndarray, sigma: float, horizon: int, kw: dict) -> float:
+    """Squared error growth per squared month ahead, from rolling-origin refits.
+
+    The series is refitted from a few earlier origins inside the training
+    data; the errors of those out-of-sample predictions, beyond the noise
+    level, estimate how fast uncertainty grows with the horizon.
+    """
+    n = len(ys)
+    num = den = 0.0
+    for back in (horizon, horizon + 3, horizon + 6):
+        cut = n - back
+        if cut < 12:
+            continue
+        model = _fit(months[:cut], ys[:cut], **kw)
+        ahead = months[cut : cut + horizon]
+        err = ys[cut : cut + horizon] - _predict(model, ahead)
+        h = ahead - months[cut - 1]
+        num += float(np.sum((err**2 - sigma**2) * h**2))
+        den += float(np.sum(h**4))
+    return max(num / den, 0.0) if den else 0.0
+
+
 def trend_changepoint_forecaster(
     train: pd.DataFrame,
     periods: int,
@@ -69,7 +128,9 @@ def trend_changepoint_forecaster(
     """Fit ``train[ds, y]`` and predict ``periods`` month starts after its last month.
 
     Returns ``ds, yhat, yhat_lower, yhat_upper, is_forecast``, with the fitted
-    series months first when ``fitted``.
+    series months first when ``fitted``. Future half-widths combine the noise
+    level (growing mildly with the horizon) and the error growth measured by
+    refitting from earlier origins of the same series.
     """
     train = train.sort_values("ds")
     y = train["y"].to_numpy(dtype=float)
@@ -79,38 +140,17 @@ def trend_changepoint_forecaster(
         raise ValueError("need at least two points")
     scale = float(np.max(np.abs(y))) or 1.0
     ys = y / scale
-    span = max(months[-1] - months[0], 1.0)
-    t = (months - months[0]) / span
-    n_cp = int(min(max_changepoints, max(0, np.floor(0.8 * n) - 1)))
-    cps = np.quantile(t[: max(1, int(np.floor(0.8 * n)))], np.linspace(0, 1, n_cp + 2)[1:-1]) if n_cp else np.array([])
-    order = 3 if n >= 24 else (2 if n >= 12 else 0)
-    X = _design(t, months, cps, order)
-    p = X.shape[1]
-    cp_idx = np.arange(2, 2 + len(cps))
-    s_idx = np.arange(2 + len(cps), p)
-    base = np.zeros(p)
-    base[s_idx] = 1.0 / seasonality_scale**2
-    delta_w = np.full(len(cps), 1.0)
-    beta = np.zeros(p)
-    for _ in range(8):
-        pen = base.copy()
-        pen[cp_idx] = delta_w / (changepoint_scale * np.sqrt(n))
-        A = X.T @ X + np.diag(pen) + 1e-12 * np.eye(p)
-        beta = np.linalg.solve(A, X.T @ ys)
-        delta_w = 1.0 / (np.abs(beta[cp_idx]) + 1e-4) if len(cps) else delta_w
-    fit = X @ beta
-    resid = ys - fit
-    sigma = float(np.sqrt(np.sum(resid**2) / max(n - 1, 1)))
-    deltas = beta[cp_idx]
-    rate = float(np.mean(np.abs(deltas))) * len(cps) / max(span, 1.0) if len(cps) else 0.0
+    kw = {"changepoint_scale": changepoint_scale, "seasonality_scale": seasonality_scale, "max_changepoints": max_changepoints}
+    model = _fit(months, ys, **kw)
+    sigma = model["sigma"]
+    drift = _horizon_drift(months, ys, sigma, min(periods, 12), kw)
     future_months = months[-1] + np.arange(1, periods + 1, dtype=float)
-    tf = (future_months - months[0]) / span
-    Xf = _design(tf, future_months, cps, order)
-    pred = Xf @ beta
+    pred = _predict(model, future_months)
     h = np.arange(1, periods + 1, dtype=float)
-    half_f = interval_z * np.sqrt(sigma**2 * (1.0 + h / 12.0) + (rate * h / span * h) ** 2)
+    half_f = interval_z * np.sqrt(sigma**2 * (1.0 + h / 12.0) + drift * h**2)
     out = []
     if fitted:
+        fit = model["fit"]
         half0 = np.full(n, interval_z * sigma)
         out.append(
             pd.DataFrame(
