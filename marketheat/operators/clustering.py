@@ -26,16 +26,17 @@ from marketheat.operators.scoring import valid_mask
 CLUSTER_SCHEMA = "cluster_id int, cluster_label string"
 
 
+def _scale(x, lo, hi):
+    lo, hi = F.lit(lo), F.lit(hi)
+    return F.when(hi > lo, (x - lo) / (hi - lo)).otherwise(F.lit(0.0))
+
+
 def minmax_scaled(df: DataFrame, features: list[str], suffix: str = "_s") -> DataFrame:
     """Add ``<feature><suffix>`` scaled to [0, 1] over ``df``; constant gives 0."""
     stats = df.select(
         *chain.from_iterable((F.min(f).alias(f"{f}_min"), F.max(f).alias(f"{f}_max")) for f in features)
     ).first()
-    cols = []
-    for f in features:
-        lo, hi = F.lit(stats[f"{f}_min"]), F.lit(stats[f"{f}_max"])
-        cols.append(F.when(hi > lo, (F.col(f) - lo) / (hi - lo)).otherwise(F.lit(0.0)).alias(f + suffix))
-    return df.select("*", *cols)
+    return df.select("*", *[_scale(F.col(f), stats[f"{f}_min"], stats[f"{f}_max"]).alias(f + suffix) for f in features])
 
 
 def rank_clusters(
@@ -82,21 +83,25 @@ def cluster_markets(
     With fewer than ``k`` clusterable markets every cluster column is NULL.
     """
     clusterable = xs.where(valid_mask(features)).select(key, score, *features)
-    scaled = minmax_scaled(clusterable, features)
+    # One aggregate gives both the population size and the scaling bounds.
+    stats = clusterable.select(
+        F.count(F.lit(1)).alias("_n"),
+        *chain.from_iterable((F.min(f).alias(f"{f}_min"), F.max(f).alias(f"{f}_max")) for f in features),
+    ).first()
+    n = stats["_n"]
+    if n < k:
+        return xs.select("*", F.lit(None).cast("int").alias("cluster_id"), F.lit(None).cast("string").alias("cluster_label"))
+    scaled = clusterable.select(
+        "*",
+        *[_scale(F.col(f), stats[f"{f}_min"], stats[f"{f}_max"]).alias(f + "_s") for f in features],
+    )
     vec = VectorAssembler(inputCols=[f + "_s" for f in features], outputCol="_vec").transform(scaled)
-    data = vec.select(key, score, "_vec").persist(StorageLevel.MEMORY_AND_DISK)
+    # One row per market: a few partitions suffice until the population is
+    # large, and each Lloyd iteration then schedules only that many tasks.
+    parts = max(1, min(xs.sparkSession.sparkContext.defaultParallelism, n // 50_000 + 1))
+    data = vec.select(key, score, "_vec").coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n = data.count()
-        if n < k:
-            return xs.select("*", F.lit(None).cast("int").alias("cluster_id"), F.lit(None).cast("string").alias("cluster_label"))
-        # One row per market: a few partitions suffice until the population is
-        # large, and each Lloyd iteration then schedules only that many tasks.
-        parts = max(1, min(xs.sparkSession.sparkContext.defaultParallelism, n // 50_000 + 1))
-        if parts < data.rdd.getNumPartitions():
-            narrowed = data.coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)
-            narrowed.count()
-            data.unpersist()
-            data = narrowed
+        data.count()
         seeds = [seed + i for i in range(max(1, starts))]
         # Restarts are independent Spark jobs over the cached input; submitting
         # them from threads lets the scheduler run them side by side.
