@@ -121,5 +121,3 @@ def county_rows(spark: SparkSession, data_dir: str):
 def sales_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_sales_panel(raw(spark, data_dir, "sales_tracker"))
 
-
-__all__ = ["raw", "zip_panel", "zip_rows", "county_panel", "county_rows", "sales_panel", "clean_county_panel"]
