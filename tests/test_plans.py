@@ -67,3 +67,13 @@ def test_top_market_semijoin_is_broadcast(spark):
 def test_sales_window_cut_reaches_the_scan(spark):
     p = plan(inputs.sales_window(spark, table_dir("sf0.01"), 3))
     assert "GreaterThanOrEqual(PERIOD_END" in p
+
+
+def test_cross_section_combines_map_side_before_one_market_shuffle(spark):
+    from marketheat import config
+    from marketheat.operators.scoring import cross_section
+
+    w = inputs.zip_window(spark, table_dir("sf0.01"), 3)
+    p = plan(cross_section(w, "_zip", "zip_name", config.ZIP_METRICS, 2))
+    assert "partial_avg" in p and "partial_collect_set" in p
+    assert len(set(re.findall(r"hashpartitioning\(_zip#\d+, \d+\)", p))) == 1
