@@ -80,7 +80,7 @@ LOOKBACK = 3
 CLUSTER_FEATURES = ["median_listing_price_yy", "pending_ratio", "price_reduced_share"]
 CLUSTER_K = 5
 CLUSTER_SEED = 42
-CLUSTER_STARTS = 5
+CLUSTER_STARTS = 10
 # Cluster names by heat-ordered id, hottest first.
 CLUSTER_LABELS = ["Hot", "Rising", "Balanced", "Cooling", "Soft"]
 

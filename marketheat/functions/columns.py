@@ -81,8 +81,3 @@ def state_of(name: str | Column) -> Column:
 def safe_ratio(num: Column, den: Column) -> Column:
     """``num / den``, NULL when either side is NULL or the base is zero."""
     return F.try_divide(num, F.when(den != 0, den))
-
-
-def month_add(c: str | Column, months: int | Column) -> Column:
-    """Calendar month arithmetic with the day clamped to the month's length."""
-    return F.add_months(col_of(c), months)

@@ -61,14 +61,14 @@ def update_manifest(manifest: DataFrame, probes: DataFrame, ingested: DataFrame,
     """The manifest with the ingested objects' probe validators and load time.
 
     ``ingested`` lists the names that were ingested and validated; every other
-    manifest row stays as it was, including objects no longer listed.
+    manifest row stays as it was, including objects no longer listed or without a probe.
     """
     t = run_time if isinstance(run_time, Column) else F.lit(run_time).cast("timestamp")
     names = ingested.select("name").distinct()
     fresh = probes.join(names, on="name", how="left_semi").select(
         "name", *config.VALIDATORS, t.alias("fetched_at")
     )
-    kept = manifest.select(*MANIFEST_COLUMNS).join(names, on="name", how="left_anti")
+    kept = manifest.select(*MANIFEST_COLUMNS).join(fresh.select("name"), on="name", how="left_anti")
     return kept.unionByName(fresh)
 
 

@@ -6,7 +6,9 @@ give 0.5, so the scaling is plain column arithmetic). MLlib's ``KMeans``
 has no restart parameter, so several seeds are fitted on one cached input,
 concurrently, and the fit with the lowest training cost is kept. The
 tolerance is 0, so Lloyd iterations run until no centre moves: every
-market then sits nearest to the mean of its own cluster.
+market then sits nearest to the mean of its own cluster. Markets are dealt
+by key into a fixed number of partitions and sorted there, so the starting
+centres, and with them the clusters, don't depend on how the input lies.
 """
 
 from __future__ import annotations
@@ -23,7 +25,8 @@ from pyspark.sql import functions as F
 from marketheat import config
 from marketheat.operators.scoring import valid_mask
 
-CLUSTER_SCHEMA = "cluster_id int, cluster_label string"
+# Partitions of the markets; also part of what a seed means, so it never follows the data or the cluster.
+PARTITIONS = 8
 
 
 def _scale(x, lo, hi):
@@ -31,14 +34,6 @@ def _scale(x, lo, hi):
     return F.when(hi > lo, (x - lo) / (hi - lo)).otherwise(F.lit(0.0))
 
 
-def minmax_scaled(df: DataFrame, features: list[str], suffix: str = "_s") -> DataFrame:
-    """Add ``<feature><suffix>`` scaled to [0, 1] over ``df``; constant gives 0."""
-    stats = df.select(
-        *chain.from_iterable((F.min(f).alias(f"{f}_min"), F.max(f).alias(f"{f}_max")) for f in features)
-    ).first()
-    return df.select("*", *[_scale(F.col(f), stats[f"{f}_min"], stats[f"{f}_max"]).alias(f + suffix) for f in features])
-
-
 def rank_clusters(
     df: DataFrame,
     raw_label: str = "raw_label",
@@ -96,10 +91,8 @@ def cluster_markets(
         *[_scale(F.col(f), stats[f"{f}_min"], stats[f"{f}_max"]).alias(f + "_s") for f in features],
     )
     vec = VectorAssembler(inputCols=[f + "_s" for f in features], outputCol="_vec").transform(scaled)
-    # One row per market: a few partitions suffice until the population is
-    # large, and each Lloyd iteration then schedules only that many tasks.
-    parts = max(1, min(xs.sparkSession.sparkContext.defaultParallelism, n // 50_000 + 1))
-    data = vec.select(key, score, "_vec").coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    dealt = vec.select(key, score, "_vec").repartition(PARTITIONS, key).sortWithinPartitions(key)
+    data = dealt.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         data.count()
         seeds = [seed + i for i in range(max(1, starts))]

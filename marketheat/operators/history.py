@@ -5,24 +5,18 @@ its score. On storage it is a Parquet table partitioned by
 ``data_through``: recording a month replaces only that month's partition
 (dynamic partition overwrite), so a rerun of the same month is idempotent.
 
-Retention keeps the latest N months. Expired months are dropped by writing
-the kept months as a new version of the table; readers always open the
-newest version. A version is never rewritten in place, so no plan ever
-overwrites a path it is reading.
+Retention keeps the latest N months and deletes the partitions of older ones.
 """
 
 from __future__ import annotations
 
-import os
-import shutil
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketheat import config
 from marketheat.operators.scoring import cross_section, heat_score
 from marketheat.session import materialize
-from marketheat.sources.sinks import replace_partitions
+from marketheat.sources.sinks import delete_folder, read_table, replace_partitions
 
 SNAPSHOT_COLUMNS = (
     ["data_through", "_zip", "zip_name"] + config.SNAPSHOT_FEATURES + ["heat_score", "snapshot_at"]
@@ -48,13 +42,6 @@ def snapshot_rows(scores: DataFrame, data_through) -> DataFrame:
     )
 
 
-def upsert_rows(history: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """The history with every month present in ``snapshot`` replaced by it."""
-    months = snapshot.select("data_through").distinct()
-    kept = history.join(months, on="data_through", how="left_anti")
-    return kept.unionByName(snapshot.select(*SNAPSHOT_COLUMNS))
-
-
 def retain_rows(history: DataFrame, keep: int = config.MAX_SNAPSHOTS) -> DataFrame:
     """Rows of the ``keep`` latest distinct data months, unchanged.
 
@@ -143,58 +130,40 @@ def empty_history(spark: SparkSession) -> DataFrame:
 
 
 class SnapshotStore:
-    """A versioned, month-partitioned snapshot history under ``root``.
-
-    Layout: ``root/version=N/data_through=D/``. Readers open the greatest
-    version through Spark's partition discovery (so partition pruning applies
-    to both keys); recording a month replaces one ``(version, month)``
-    partition; retention writes the kept months as version ``N + 1``.
-    Superseded versions written by this store in the same run are removed;
-    older ones are left for the storage lifecycle policy.
+    """A month-partitioned snapshot history under ``root``: ``root/data_through=D/``.
+
+    Recording a month replaces its partition alone. Readers see the ``keep``
+    latest months. Older partitions are deleted if this store made them;
+    those of earlier runs are hidden and left to the storage's lifecycle rule.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keep: int = config.MAX_SNAPSHOTS):
         self.spark = spark
         self.root = root
-        self._made: set[int] = set()
+        self.keep = keep
+        self._made: set = set()
 
-    def _table(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.root)
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return None
-            raise
+    def _months(self) -> list:
+        """The stored months, latest first; one for each snapshot, so they are few."""
+        found = self._stored().select("data_through").distinct().collect()
+        return sorted((r[0] for r in found), reverse=True)
 
-    def version(self) -> int | None:
-        t = self._table()
-        return None if t is None else t.agg(F.max("version")).first()[0]
+    def _stored(self) -> DataFrame:
+        return read_table(self.spark, self.root, empty_history(self.spark).schema)
 
     def read(self) -> DataFrame:
-        t = self._table()
-        if t is None:
-            return empty_history(self.spark)
-        v = t.agg(F.max("version")).first()[0]
-        return t.where(F.col("version") == v).select(*SNAPSHOT_COLUMNS)
-
-    def _write(self, rows: DataFrame, version: int) -> None:
-        self._made.add(version)
-        replace_partitions(rows.select(*SNAPSHOT_COLUMNS, F.lit(version).alias("version")), self.root, ["version", "data_through"])
+        return retain_rows(self._stored(), self.keep).select(*SNAPSHOT_COLUMNS)
 
     def record(self, snapshot: DataFrame) -> None:
-        """Replace the months of ``snapshot`` in the current version (the first if none)."""
-        self._write(snapshot, self.version() or 1)
+        """Replace the months of ``snapshot``."""
+        before = set(self._months())
+        replace_partitions(snapshot.select(*SNAPSHOT_COLUMNS), self.root, ["data_through"])
+        self._made |= set(self._months()) - before
 
     def retain(self, keep: int = config.MAX_SNAPSHOTS) -> None:
-        """Drop all but the ``keep`` latest months, writing the kept ones as a new version."""
+        """Keep only the ``keep`` latest months."""
         if keep < 1:
             raise ValueError("keep must be at least 1")
-        cur = self.version()
-        if cur is None:
-            return
-        hist = self.read()
-        if hist.select("data_through").distinct().count() <= keep:
-            return
-        self._write(materialize(retain_rows(hist, keep)), cur + 1)
-        if cur in self._made and "://" not in self.root.removeprefix("file://"):
-            shutil.rmtree(os.path.join(self.root.removeprefix("file:"), f"version={cur}"), ignore_errors=True)
+        self.keep = keep
+        for month in self._made.intersection(self._months()[keep:]):
+            delete_folder(self.spark, f"{self.root}/data_through={month}")

@@ -39,6 +39,9 @@ HOLDOUT_SCHEMA = (
 )
 
 
+SEASONALITY_ORDER = 3  # yearly harmonics; their penalty keeps them small on short series
+
+
 def _month_number(ds: pd.Series) -> np.ndarray:
     d = pd.to_datetime(ds)
     return (d.dt.year * 12 + d.dt.month - 1).to_numpy(dtype=float)
@@ -58,15 +61,14 @@ def _design(t: np.ndarray, months: np.ndarray, cps: np.ndarray, order: int) -> n
     return np.column_stack(cols)
 
 
-def _fit(months: np.ndarray, ys: np.ndarray, changepoint_scale: float, seasonality_scale: float, max_changepoints: int) -> dict:
+def _fit(months: np.ndarray, ys: np.ndarray, changepoint_scale: float, seasonality_scale: float, changepoint_every: int) -> dict:
     """Penalised least-squares fit of trend, sparse slope changes and seasonality."""
     n = len(ys)
     span = max(months[-1] - months[0], 1.0)
     t = (months - months[0]) / span
-    n_cp = int(min(max_changepoints, max(0, np.floor(0.8 * n) - 1)))
+    n_cp = int(0.8 * n) // changepoint_every
     cps = np.quantile(t[: max(1, int(np.floor(0.8 * n)))], np.linspace(0, 1, n_cp + 2)[1:-1]) if n_cp else np.array([])
-    order = 3 if n >= 24 else (2 if n >= 12 else 0)
-    X = _design(t, months, cps, order)
+    X = _design(t, months, cps, SEASONALITY_ORDER)
     p = X.shape[1]
     cp_idx = np.arange(2, 2 + len(cps))
     s_idx = np.arange(2 + len(cps), p)
@@ -86,12 +88,12 @@ def _fit(months: np.ndarray, ys: np.ndarray, changepoint_scale: float, seasonali
     # (trace of the penalised hat matrix), so flexible fits are not overconfident.
     p_eff = float(np.trace(X @ np.linalg.solve(A, X.T)))
     sigma = float(np.sqrt(np.sum((ys - fit) ** 2) / max(n - p_eff, 1.0)))
-    return {"beta": beta, "cps": cps, "order": order, "origin": months[0], "span": span, "fit": fit, "sigma": sigma}
+    return {"beta": beta, "cps": cps, "origin": months[0], "span": span, "fit": fit, "sigma": sigma}
 
 
 def _predict(model: dict, months: np.ndarray) -> np.ndarray:
     t = (months - model["origin"]) / model["span"]
-    return _design(t, months, model["cps"], model["order"]) @ model["beta"]
+    return _design(t, months, model["cps"], SEASONALITY_ORDER) @ model["beta"]
 
 
 def _horizon_drift(months: np.ndarray, ys: np.ndarray, sigma: float, horizon: int, kw: dict) -> float:
@@ -122,7 +124,7 @@ def trend_changepoint_forecaster(
     changepoint_scale: float = 0.15,
     seasonality_scale: float = 10.0,
     interval_z: float = config.INTERVAL_Z,
-    max_changepoints: int = 25,
+    changepoint_every: int = 4,
     fitted: bool = True,
 ) -> pd.DataFrame:
     """Fit ``train[ds, y]`` and predict ``periods`` month starts after its last month.
@@ -140,10 +142,10 @@ def trend_changepoint_forecaster(
         raise ValueError("need at least two points")
     scale = float(np.max(np.abs(y))) or 1.0
     ys = y / scale
-    kw = {"changepoint_scale": changepoint_scale, "seasonality_scale": seasonality_scale, "max_changepoints": max_changepoints}
+    kw = {"changepoint_scale": changepoint_scale, "seasonality_scale": seasonality_scale, "changepoint_every": changepoint_every}
     model = _fit(months, ys, **kw)
     sigma = model["sigma"]
-    drift = _horizon_drift(months, ys, sigma, min(periods, 12), kw)
+    drift = _horizon_drift(months, ys, sigma, periods, kw)
     future_months = months[-1] + np.arange(1, periods + 1, dtype=float)
     pred = _predict(model, future_months)
     h = np.arange(1, periods + 1, dtype=float)

@@ -1,9 +1,8 @@
 """A merged tracker table: one current row per grain, updated in place by partition.
 
-The table is partitioned by the year of ``PERIOD_END`` (part of the grain,
-so a grain never spans partitions); a publication restates recent periods,
-so a merge touches one or two partitions. A merge reads only the partitions the
-incoming rows touch, resolves each grain to its latest publication, and
+The table is partitioned by the month of ``PERIOD_END`` (part of the grain,
+so a grain never spans partitions). A merge reads only the partitions that
+the incoming rows touch, resolves each grain to its latest publication, and
 replaces just those partitions. Merging is idempotent: merging the same
 rows again, or rows already merged, rewrites identical partitions.
 """
@@ -12,18 +11,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketheat import config
 from marketheat.operators.tracker import current_rows
 from marketheat.session import materialize
-from marketheat.sources.sinks import replace_partitions
+from marketheat.sources.sinks import read_table, replace_partitions
 
-PART = "period_year"
+PART = "period_month"
 
 
 def _part_col() -> F.Column:
-    y = F.substring(F.col("PERIOD_END"), 1, 4)
-    return F.when(y.rlike(r"^[0-9]{4}$"), y).otherwise(F.lit("none"))
+    """``m`` and the month, so that no partition is ever read back as a number or date."""
+    month = F.regexp_extract("PERIOD_END", r"^([0-9]{4}-[0-9]{2})", 1)
+    return F.when(month != "", F.concat(F.lit("m"), month)).otherwise("none")
 
 
 class MergedTable:
@@ -35,36 +36,19 @@ class MergedTable:
         self.grain = list(grain)
         self.updated = updated
 
-    def _table(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.root)
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return None
-            raise
+    def read(self, schema: StructType) -> DataFrame:
+        """The current rows in the columns of ``schema``."""
+        return self._stored(schema).drop(PART)
 
-    def read(self, columns: list[str] | None = None) -> DataFrame | None:
-        t = self._table()
-        if t is None:
-            return None
-        return t.select(*(columns or [c for c in t.columns if c != PART]))
+    def _stored(self, schema: StructType) -> DataFrame:
+        return read_table(self.spark, self.root, StructType([*schema.fields]).add(PART, "string"))
 
     def merge(self, incoming: DataFrame) -> None:
         """Insert new grains and replace a grain only by a later publication."""
-        cols = incoming.columns
         tagged = incoming.withColumn(PART, _part_col())
-        existing = self._table()
-        if existing is None:
-            merged = current_rows(incoming, self.grain, self.updated).withColumn(PART, _part_col())
-            replace_partitions(merged.select(*cols, PART), self.root, [PART])
-            return
-        # The partitions touched are few (years of the incoming periods), so
-        # they are listed on the driver and pruned from the existing table.
+        # Months are few, so the touched ones are listed here and pruned from the stored table.
         touched = [r[0] for r in tagged.select(PART).distinct().collect()]
-        if not touched:
-            return
-        old = existing.where(F.col(PART).isin(touched)).select(*cols, PART)
-        pool = old.unionByName(tagged)
-        merged = current_rows(pool.drop(PART), self.grain, self.updated).withColumn(PART, _part_col())
+        old = self._stored(incoming.schema).where(F.col(PART).isin(touched))
+        merged = current_rows(old.unionByName(tagged).drop(PART), self.grain, self.updated).withColumn(PART, _part_col())
         # The merge reads the partitions it replaces, so it is written out first.
-        replace_partitions(materialize(merged).select(*cols, PART), self.root, [PART])
+        replace_partitions(materialize(merged), self.root, [PART])

@@ -52,8 +52,3 @@ def current_rows(
     return merged.select(*grain, *[F.col("_best").getField(c).alias(c) for c in [updated] + others]).select(
         *rows.columns
     )
-
-
-def merge_rows(target: DataFrame, incoming: DataFrame, grain: list[str] = config.TRACKER_GRAIN, updated: str = "LAST_UPDATED") -> DataFrame:
-    """Merge new rows into a merged table: new grains are inserted, later versions replace."""
-    return current_rows(target.unionByName(incoming), grain, updated)

@@ -15,13 +15,14 @@ from marketheat.operators import forecasting, learned, reports
 from marketheat.operators.series import holdout_split as split_points
 from marketheat.operators.series import monthly_series, point_counts
 from marketheat.plans import inputs, mining
-from marketheat.session import materialize
+from marketheat.session import materialize, run_folder
 from marketheat.sources.sinks import write_table
 
 
 def top_keys(scores: DataFrame, n: int = config.FORECAST_MARKETS) -> DataFrame:
     """Keys of the ``n`` hottest markets (ties to the smaller key)."""
-    return reports.top_markets(scores, n).select("_zip")
+    scored = scores.where(F.col("heat_score").isNotNull())
+    return scored.orderBy(F.col("heat_score").desc(), "_zip").limit(n).select("_zip")
 
 
 def restrict_to(df: DataFrame, keys: DataFrame) -> DataFrame:
@@ -100,17 +101,14 @@ def hot_markets_outlook(spark: SparkSession, data_dir: str, n: int = 25) -> Data
 
 
 def _store(run: DataFrame, out: str | None, name: str) -> tuple[DataFrame, DataFrame]:
-    """Result rows and skipped markets of a per-market run; given ``out``, both are stored.
+    """Stored result rows and skipped markets of a per-market run, under ``out`` or a new folder.
 
     The run is materialised once, so the Python fits run a single time for
     both outputs.
     """
     run = materialize(run)
-    result, skips = learned.results(run), learned.skipped(run)
-    if out:
-        result = write_table(result, f"{out}/{name}")
-        skips = write_table(skips, f"{out}/skipped_markets")
-    return result, skips
+    out = out or run_folder(run.sparkSession, name)
+    return write_table(learned.results(run), f"{out}/{name}"), write_table(learned.skipped(run), f"{out}/skipped_markets")
 
 
 def _learned_forecast(series: DataFrame, out: str | None, periods: int, min_history: int) -> tuple[DataFrame, DataFrame]:

@@ -10,14 +10,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketheat import config
 from marketheat.operators import changes, history
 from marketheat.operators.merge_store import MergedTable
-from marketheat.operators.tracker import current_rows
-from marketheat.plans import inputs, mining
+from marketheat.plans import inputs
 from marketheat.session import materialize, run_folder
 from marketheat.sources.files import missing_columns
 from marketheat.sources.files import SchemaError
@@ -31,38 +31,50 @@ REQUIRED = {
 }
 
 
-def validate_source_columns(spark: SparkSession, data_dir: str, fail: bool = False) -> DataFrame:
+def validate_source_columns(spark: SparkSession, data_dir: str, fail: bool = True) -> DataFrame:
     """One row per market source: missing required names (in order) and ``ok``.
 
-    Only each source's schema is read. With ``fail``, the first failing
-    source raises naming every missing column.
+    Only each source's schema is read. The county source may be absent. With
+    ``fail``, an error names every missing column of every failing source.
     """
     rows = []
     for source, required in REQUIRED.items():
-        cols = inputs.raw(spark, data_dir, source).columns
-        miss = missing_columns(cols, required)
-        if fail and miss:
-            raise SchemaError(source, miss)
+        try:
+            miss = missing_columns(inputs.raw(spark, data_dir, source).columns, required)
+        except AnalysisException as err:
+            if source == "county_history" and "PATH_NOT_FOUND" in str(err):
+                continue
+            raise
         rows.append((source, miss, not miss))
+    if fail:
+        raise_missing({source: miss for source, miss, _ in rows})
     return spark.createDataFrame(rows, "source string, missing array<string>, ok boolean")
 
 
-def detect_source_changes(spark: SparkSession, data_dir: str, when_unverifiable: bool = True, force: bool = False) -> DataFrame:
+def raise_missing(missing: dict[str, list[str]]) -> None:
+    """Fail naming every missing column, if there are any."""
+    failing = {source: names for source, names in missing.items() if names}
+    if failing:
+        raise SchemaError(", ".join(failing), [f"{source}.{name}" for source, names in failing.items() for name in names])
+
+
+def detect_source_changes(spark: SparkSession, data_dir: str, when_unverifiable: bool = True, force: bool = False, manifest: DataFrame | None = None) -> DataFrame:
+    """Which objects changed since ``manifest``, by default the landed one."""
     probes = inputs.raw(spark, data_dir, "source_probes")
-    manifest = inputs.raw(spark, data_dir, "fetch_manifest")
+    manifest = manifest or inputs.raw(spark, data_dir, "fetch_manifest")
     return changes.detect_changes(probes, manifest, when_unverifiable, force)
 
 
-def refresh_manifest(spark: SparkSession, data_dir: str, ingested: DataFrame, run_time: datetime, out: str | None = None) -> DataFrame:
+def refresh_manifest(spark: SparkSession, data_dir: str, ingested: DataFrame, run_time: datetime, out: str | None = None, manifest: DataFrame | None = None) -> DataFrame:
     """The manifest after a run that ingested and validated ``ingested`` names.
 
-    Write it (given ``out``) only after every other output of the run is
+    It is written last, to ``out`` or a new folder: only after every other output of the run is
     written, so a failed run is retried from the old state.
     """
-    manifest = inputs.raw(spark, data_dir, "fetch_manifest")
+    manifest = manifest or inputs.raw(spark, data_dir, "fetch_manifest")
     probes = inputs.raw(spark, data_dir, "source_probes")
     new = changes.update_manifest(manifest, probes, ingested, run_time)
-    return write_table(materialize(new), out) if out else new
+    return write_table(materialize(new), out or run_folder(spark, "manifest"))
 
 
 def source_freshness(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
@@ -70,16 +82,14 @@ def source_freshness(spark: SparkSession, data_dir: str, as_of: datetime) -> Dat
 
 
 def quarantine_panel_rows(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Quarantined ZIP panel rows with reasons; given ``out``, write both halves.
+    """Quarantined ZIP panel rows with reasons; both halves are stored under ``out`` or a new folder.
 
     The tagged rows are materialised once, so the clean table and the
     quarantine table are written from the same rows and each input row lands
     in exactly one of them.
     """
-    tagged = changes.tagged_panel(inputs.raw(spark, data_dir, "zip_history"))
-    if not out:
-        return changes.split_tagged(tagged)[1]
-    tagged = materialize(tagged)
+    out = out or run_folder(spark, "quarantine")
+    tagged = materialize(changes.tagged_panel(inputs.raw(spark, data_dir, "zip_history")))
     good, bad = changes.split_tagged(tagged)
     write_table(good, f"{out}/panel")
     return write_table(bad, f"{out}/quarantine")
@@ -88,28 +98,24 @@ def quarantine_panel_rows(spark: SparkSession, data_dir: str, out: str | None =
 def upsert_sales_tracker(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the tracker export into one current row per grain.
 
-    Given ``target``, the rows are merged into that stored table and the
-    stored table is returned; otherwise the merge result alone.
+    The rows are merged into the table at ``target`` (a new one by default),
+    and the stored table is returned.
     """
     rows = inputs.raw(spark, data_dir, "sales_tracker")
-    if not target:
-        return current_rows(rows)
-    table = MergedTable(spark, target)
+    table = MergedTable(spark, target or run_folder(spark, "tracker"))
     table.merge(rows)
-    return table.read(rows.columns)
+    return table.read(rows.schema)
 
 
 def backfill_score_history(spark: SparkSession, data_dir: str, months: int = 12, store: str | None = None) -> DataFrame:
     """Snapshots of the panel as it stood at each of its latest months.
 
-    Given ``store``, each month is written as its own partition (a rerun
-    replaces months) and the stored history is returned.
+    Each month is written as its own partition of ``store`` (a new folder by
+    default; a rerun replaces months), and the stored history is returned.
     """
     snaps = history.backfill_snapshots(inputs.zip_rows(spark, data_dir), months)
-    if not store:
-        return snaps
-    st = history.SnapshotStore(spark, store)
-    st.record(materialize(snaps))
+    st = history.SnapshotStore(spark, store or run_folder(spark, "history"))
+    st.record(snaps)
     return st.read()
 
 
@@ -123,27 +129,11 @@ def record_score_snapshot(spark: SparkSession, scores: DataFrame, data_through,
 
 def retain_snapshots(spark: SparkSession, data_dir: str, keep: int = 4, store: str | None = None) -> DataFrame:
     """The backfilled history kept to its ``keep`` latest months, stored under ``store``."""
-    store = store or run_folder(spark, "history")
-    backfill_score_history(spark, data_dir, store=store)
-    st = history.SnapshotStore(spark, store)
+    st = history.SnapshotStore(spark, store or run_folder(spark, "history"))
+    st.record(history.backfill_snapshots(inputs.zip_rows(spark, data_dir)))
     st.retain(keep)
     return st.read()
 
 
 def score_momentum_of(history_rows: DataFrame) -> DataFrame:
     return history.momentum(history_rows)
-
-
-def mine_and_record(spark: SparkSession, data_dir: str, out: str, keep: int = config.MAX_SNAPSHOTS) -> DataFrame:
-    """The full mining run: score and cluster, replace market_scores, record the month.
-
-    The month recorded is the panel's latest period; retention runs after
-    the write as its own step.
-    """
-    rows = inputs.zip_rows(spark, data_dir)
-    scores = mining.zip_scores_with_clusters(rows)
-    stored = write_table(scores, f"{out}/market_scores")
-    latest = rows.agg(F.max("_period")).first()[0]
-    if latest is not None:
-        record_score_snapshot(spark, stored, latest, f"{out}/score_history", keep)
-    return stored

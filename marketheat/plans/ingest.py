@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketheat.plans import inputs
+from marketheat.session import run_folder
 from marketheat.sources.sinks import write_table
 
 
 def read_zip_panel(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """The cleaned ZIP panel, one row per landed row; stored under ``out`` when given."""
+    """The cleaned ZIP panel, one row per landed row; stored under ``out`` (a new folder by default)."""
     panel = inputs.zip_panel(spark, data_dir)
-    return write_table(panel, out) if out else panel
+    return write_table(panel, out or run_folder(spark, "panel"))
 
 
 def read_county_panel(spark: SparkSession, data_dir: str, out: str | None = None):
@@ -25,10 +26,10 @@ def read_county_panel(spark: SparkSession, data_dir: str, out: str | None = None
     panel = inputs.county_panel(spark, data_dir)
     if panel is None:
         return None
-    return write_table(panel, out) if out else panel
+    return write_table(panel, out or run_folder(spark, "panel"))
 
 
 def read_sales_panel(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """All-residential ZIP rows of the tracker as a typed panel, converted once."""
     panel = inputs.sales_panel(spark, data_dir)
-    return write_table(panel, out) if out else panel
+    return write_table(panel, out or run_folder(spark, "panel"))

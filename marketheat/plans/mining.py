@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketheat import config
 from marketheat.operators.clustering import cluster_markets
+from marketheat.operators.history import SnapshotStore, snapshot_rows
 from marketheat.operators.scoring import cross_section, heat_score, score_markets, trailing_months
 from marketheat.operators.tracker import latest_publication
 from marketheat.plans import inputs
-from marketheat.session import materialize
+from marketheat.session import materialize, run_folder
 from marketheat.sources.sinks import write_table
 
 ZIP_SCORE_COLUMNS = ["_zip", "zip_name"] + config.ZIP_METRICS + ["data_months", "heat_score"]
@@ -47,13 +48,22 @@ def zip_scores_with_clusters(rows: DataFrame, lookback: int = config.LOOKBACK, s
     return cluster_markets(scores, starts=starts).select(*ZIP_SCORE_COLUMNS, "cluster_id", "cluster_label")
 
 
-def mine_zip_scores(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Score and cluster every ZIP market; optionally replace the stored table."""
-    scores = zip_scores_of(spark, data_dir)
-    result = cluster_markets(scores).select(*ZIP_SCORE_COLUMNS, "cluster_id", "cluster_label")
-    if out:
-        return write_table(result, out)
-    return result
+def mine_zip_scores(spark: SparkSession, data_dir: str, out: str | None = None, keep: int = config.MAX_SNAPSHOTS) -> DataFrame:
+    """The monthly run: score and cluster every ZIP market, and keep the month in the history.
+
+    Replaces ``out/market_scores``, records the latest data month in
+    ``out/score_history`` and keeps that to ``keep`` months. Without ``out``
+    a new folder in the shared storage is used. Returns the stored scores.
+    """
+    out = out or run_folder(spark, "zip-scores")
+    result = cluster_markets(zip_scores_of(spark, data_dir)).select(*ZIP_SCORE_COLUMNS, "cluster_id", "cluster_label")
+    stored = write_table(result, f"{out}/market_scores")
+    latest = inputs.latest_period(inputs.zip_rows(spark, data_dir))
+    if latest is not None:
+        history = SnapshotStore(spark, f"{out}/score_history")
+        history.record(snapshot_rows(stored, latest))
+        history.retain(keep)
+    return stored
 
 
 def zip_scores_unclustered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +83,7 @@ def mine_county_scores(spark: SparkSession, data_dir: str, out: str | None = Non
         return None
     xs = cross_section(window, "county_fips", "county_name", config.COUNTY_METRICS, max(1, config.LOOKBACK - 1))
     result = heat_score(materialize(xs)).select(*COUNTY_SCORE_COLUMNS)
-    return write_table(result, out) if out else result
+    return write_table(result, out or run_folder(spark, "county-scores"))
 
 
 def sales_scores(panel: DataFrame, lookback: int = config.LOOKBACK) -> DataFrame:
@@ -89,4 +99,4 @@ def mine_sales_scores(spark: SparkSession, data_dir: str, out: str | None = None
     current = latest_publication(inputs.sales_window(spark, data_dir, config.LOOKBACK))
     xs = cross_section(current, "_zip", None, config.SALES_METRICS, 1, count_name="data_periods")
     result = heat_score(materialize(xs), config.SALES_WEIGHTS).select(*SALES_SCORE_COLUMNS)
-    return write_table(result, out) if out else result
+    return write_table(result, out or run_folder(spark, "sales-scores"))

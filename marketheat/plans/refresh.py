@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketheat.plans import incremental, mining, side_tables
-from marketheat.sources.sinks import write_table
+from marketheat.session import materialize
+from marketheat.sources.sinks import read_table
 
 # Landing folders of sources checked for required columns before ingest.
 CHECKED_SOURCES = {"zip_history", "zip_current", "county_history", "sales_tracker"}
@@ -36,29 +37,32 @@ def source_of(name: F.Column) -> F.Column:
 def refresh_all(spark: SparkSession, data_dir: str, out: str, run_time: datetime, force: bool = False) -> DataFrame:
     """Run the refresh and return the manifest it wrote.
 
-    Outputs are rebuilt only for sources with a changed object (or all of
+    Changes are judged by the manifest that the last run left in ``out``, or
+    the landed one at first. If a source lacks columns, the run fails naming
+    them once all others are stored. Outputs are rebuilt only for sources with a changed object (or all of
     them with ``force``); an unchanged landing costs the change check only.
     """
-    decided = incremental.detect_source_changes(spark, data_dir, force=force)
+    landed = spark.read.parquet(f"{data_dir}/fetch_manifest.parquet")
+    manifest = read_table(spark, f"{out}/manifest", landed.schema)
+    manifest = landed if manifest.isEmpty() else materialize(manifest)
+    decided = incremental.detect_source_changes(spark, data_dir, force=force, manifest=manifest)
     probes = spark.read.parquet(f"{data_dir}/source_probes.parquet")
     candidates = decided.where(F.col("changed")).join(
         probes.where(F.col("probe_ok")).select("name"), on="name", how="left_semi"
     )
     changed = {r[0] for r in candidates.select(source_of(F.col("name"))).distinct().collect()}
-    checks = {r["source"]: r["ok"] for r in incremental.validate_source_columns(spark, data_dir).collect()}
-    failed = sorted(s for s, ok in checks.items() if not ok)
+    missing = {r["source"]: r["missing"] for r in incremental.validate_source_columns(spark, data_dir, fail=False).collect()}
+    failed = sorted(s for s, names in missing.items() if names)
 
     def due(source: str) -> bool:
-        return (force or source in changed) and checks.get(source, True)
+        return (force or source in changed) and source not in failed
 
     if due("zip_history"):
-        incremental.mine_and_record(spark, data_dir, out)
+        mining.mine_zip_scores(spark, data_dir, out)
     if due("county_history"):
-        county = mining.mine_county_scores(spark, data_dir)
-        if county is not None:
-            write_table(county, f"{out}/county_scores")
+        mining.mine_county_scores(spark, data_dir, f"{out}/county_scores")
     if due("sales_tracker"):
-        write_table(mining.mine_sales_scores(spark, data_dir), f"{out}/sales_scores")
+        mining.mine_sales_scores(spark, data_dir, f"{out}/sales_scores")
     if due("macro"):
         side_tables.load_macro_series(spark, data_dir, out=f"{out}/macro_series")
     if due("price_index"):
@@ -67,7 +71,9 @@ def refresh_all(spark: SparkSession, data_dir: str, out: str, run_time: datetime
         side_tables.load_demographics(spark, data_dir, out=f"{out}/demographics")
 
     ingested = candidates.where(~source_of(F.col("name")).isin(failed)) if failed else candidates
-    return incremental.refresh_manifest(spark, data_dir, ingested, run_time, out=f"{out}/manifest")
+    written = incremental.refresh_manifest(spark, data_dir, ingested, run_time, f"{out}/manifest", manifest)
+    incremental.raise_missing(missing)
+    return written
 
 
 def refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:

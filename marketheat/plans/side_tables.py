@@ -1,7 +1,7 @@
 """Side-table jobs: macro series, price indexes and demographics.
 
-Each loader returns the tidy table; given ``out`` it replaces the stored
-table and returns what was stored.
+Each loader replaces the stored table at ``out`` (a new folder in the shared
+storage by default) and returns what was stored.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketheat.operators import indicators
 from marketheat.plans import inputs
+from marketheat.session import run_folder
 from marketheat.sources import demographics, macro, price_index
 from marketheat.sources.sinks import write_table
 
@@ -18,20 +19,21 @@ class NoSeriesError(RuntimeError):
     """No catalogued macro series produced an observation."""
 
 
-def load_macro_series(spark: SparkSession, data_dir: str, out: str | None = None, check: bool = False) -> DataFrame:
-    """Parse the landed macro files, attach catalog labels, optionally store.
+def load_macro_series(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Parse the landed macro files, attach catalog labels, and store the observations.
 
-    With ``check`` (or when storing), the job fails when no series remains.
+    Fails, and leaves the stored table alone, if no series remains. The ids of
+    skipped series are stored in ``out``'s neighbour ``<out>_skipped``.
     """
+    out = out or run_folder(spark, "macro-series")
     lines = inputs.raw(spark, data_dir, "macro_files")
     catalog = inputs.raw(spark, data_dir, "macro_catalog")
     series = macro.load_macro_series(lines, catalog)
-    if out:
-        series = write_table(series, out)
-    if out or check:
-        if series.limit(1).count() == 0:
-            raise NoSeriesError("no macro series has any observation")
-    return series
+    if series.isEmpty():
+        raise NoSeriesError("no macro series has any observation")
+    stored = write_table(series, out)
+    write_table(macro.skipped_series(lines, catalog, stored), f"{out}_skipped")
+    return stored
 
 
 def skipped_macro_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,12 +47,12 @@ def load_price_index(spark: SparkSession, data_dir: str, out: str | None = None)
     state = price_index.read_hpi_state(spark, f"{data_dir}/hpi_state.parquet")
     metro = price_index.read_hpi_metro(spark, f"{data_dir}/hpi_metro.parquet")
     index = price_index.combine_hpi(state, metro)
-    return write_table(index, out) if out else index
+    return write_table(index, out or run_folder(spark, "price-index"))
 
 
 def load_demographics(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     result = demographics.load_demographics(inputs.raw(spark, data_dir, "acs_responses"))
-    return write_table(result, out) if out else result
+    return write_table(result, out or run_folder(spark, "demographics"))
 
 
 def latest_macro_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketheat.session import run_folder
+from marketheat.sources.sinks import read_table
 from marketheat.streaming import jobs
 
 
@@ -18,25 +19,24 @@ def stream_panel_ingest(spark: SparkSession, landing: str, out: str | None = Non
     """The clean ZIP panel built by streaming ``zip_history`` publications."""
     out = out or run_folder(spark, "panel-ingest")
     panel, _ = jobs.ingest_panel_stream(spark, landing, out, pattern="zip_history*.parquet")
-    return spark.read.parquet(panel).drop("batch_id")
+    return read_table(spark, panel, f"{jobs.PANEL_SCHEMA}, batch_id bigint").drop("batch_id")
 
 
 def stream_panel_quarantine(spark: SparkSession, landing: str, out: str | None = None) -> DataFrame:
     out = out or run_folder(spark, "panel-ingest")
     _, quarantine = jobs.ingest_panel_stream(spark, landing, out, pattern="zip_history*.parquet")
-    return spark.read.parquet(quarantine).drop("batch_id")
+    return read_table(spark, quarantine, f"{jobs.QUARANTINE_SCHEMA}, batch_id bigint").drop("batch_id")
 
 
 def stream_tracker_upsert(spark: SparkSession, landing: str, out: str | None = None) -> DataFrame:
     """The merged tracker after streaming every landed ``sales_tracker`` publication."""
     out = out or run_folder(spark, "tracker-upsert")
     table = jobs.merge_tracker_stream(spark, landing, f"{out}/tracker", f"{out}/_checkpoint", pattern="sales_tracker*.parquet")
-    cols = spark.read.option("pathGlobFilter", "sales_tracker*.parquet").parquet(landing).columns
-    return table.read(cols)
+    return table.read(spark.read.option("pathGlobFilter", "sales_tracker*.parquet").parquet(landing).schema)
 
 
 def stream_refresh_scores(spark: SparkSession, landing: str, out: str | None = None) -> DataFrame:
     """Market scores kept current by rescoring whenever listing rows land."""
     out = out or run_folder(spark, "refresh-scores")
     path = jobs.refresh_scores_stream(spark, landing, out, pattern="zip_history*.parquet")
-    return spark.read.parquet(path)
+    return read_table(spark, path, jobs.SCORES_SCHEMA)

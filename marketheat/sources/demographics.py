@@ -20,10 +20,10 @@ DEMOGRAPHIC_COLUMNS = ["_zip"] + MEASURES + ["homeownership_rate"]
 
 
 def responses_from_files(spark: SparkSession, path: str) -> DataFrame:
-    """``(batch_id, response)`` from landed response files, one file per batch."""
+    """``(batch_id, response)`` from landed response files, one file per batch; the file landed last is the greatest."""
     df = spark.read.option("wholetext", True).text(path)
     return df.select(
-        F.xxhash64(F.col("_metadata.file_path")).alias("batch_id"), F.col("value").alias("response")
+        F.struct("_metadata.file_modification_time", "_metadata.file_path").alias("batch_id"), F.col("value").alias("response")
     )
 
 

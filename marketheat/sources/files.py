@@ -9,6 +9,7 @@ step with lenient casts.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,14 +31,14 @@ def table_path(folder: str, name: str) -> str:
 def open_source(spark: SparkSession, path: str, fmt: str | None = None, sep: str | None = None) -> DataFrame:
     """A landed source as a DataFrame, format taken from the name unless given.
 
-    ``.csv`` and ``.tsv`` (optionally gzipped) are read as header text with
-    string columns; anything else as Parquet. Gzip is not splittable, so a
+    ``.csv``, ``.tsv`` and ``.txt``, with or without a part number (``.tsv000``)
+    and gzip, are read as header text with string columns; anything else as Parquet. Gzip is not splittable, so a
     large gzipped export should be converted to Parquet once.
     """
-    low = path.lower().removesuffix(".gz")
-    fmt = fmt or ("csv" if low.endswith((".csv", ".tsv", ".txt")) else "parquet")
+    text = re.search(r"\.(csv|tsv|txt)\d*(\.gz)?$", path.lower())
+    fmt = fmt or ("csv" if text else "parquet")
     if fmt == "csv":
-        sep = sep or ("\t" if low.endswith(".tsv") else ",")
+        sep = sep or ("\t" if text and text[1] == "tsv" else ",")
         return spark.read.option("header", True).option("sep", sep).option("inferSchema", False).csv(path)
     return spark.read.format(fmt).load(path)
 
@@ -54,9 +55,3 @@ def require_columns(df: DataFrame, required: list[str], source: str) -> DataFram
     if missing:
         raise SchemaError(source, missing)
     return df
-
-
-
-def read_checked(spark: SparkSession, path: str, required: list[str], source: str, sep: str | None = None) -> DataFrame:
-    """Open a landed source and fail, naming every missing column, before reading rows."""
-    return require_columns(open_source(spark, path, sep=sep), required, source)

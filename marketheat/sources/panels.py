@@ -102,8 +102,3 @@ def read_county_panel(spark: SparkSession, path: str, fmt: str | None = None, op
 def read_sales_panel(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """Open a landed sales-tracker export and return the filtered typed panel."""
     return clean_sales_panel(open_source(spark, path, fmt, sep="\t"))
-
-
-def keyed_rows(panel: DataFrame, key: str = "_zip", period: str = "_period") -> DataFrame:
-    """Panel rows usable for market work: key and period both present."""
-    return panel.where(F.col(key).isNotNull() & F.col(period).isNotNull())

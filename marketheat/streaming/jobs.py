@@ -24,6 +24,14 @@ from marketheat.plans import mining
 from marketheat.session import materialize
 from marketheat.sources.sinks import replace_partitions, write_table
 
+PANEL_SCHEMA = "_zip string, zip_name string, _period date, " + ", ".join(f"{m} double" for m in config.ZIP_METRICS)
+QUARANTINE_SCHEMA = "postal_code string, zip_name string, month_date_yyyymm string, reason string"
+SCORES_SCHEMA = (
+    "_zip string, zip_name string, "
+    + ", ".join(f"{m} double" for m in config.ZIP_METRICS)
+    + ", data_months bigint, heat_score double, cluster_id int, cluster_label string"
+)
+
 
 def file_stream(spark: SparkSession, landing: str, pattern: str | None = None, max_files: int | None = None) -> DataFrame:
     """A Parquet file stream of ``landing``, schema taken from the files already there."""

@@ -57,10 +57,17 @@ def test_fewer_rows_than_clusters_gives_no_clusters(spark):
     assert len(out) == 4 and all(r["cluster_id"] is None for r in out)
 
 
-def test_rank_clusters_orders_by_mean_score(spark):
-    df = spark.createDataFrame([(2, 10.0), (0, 90.0), (1, 50.0)], "raw_label int, heat_score double")
-    got = {r["raw_label"]: r["cluster_id"] for r in rank_clusters(df).collect()}
-    assert got == {0: 0, 1: 1, 2: 2}
-    df = spark.createDataFrame([(0, 10.0), (1, 90.0), (2, 50.0), (3, None)], "raw_label int, heat_score double")
+def test_clusters_are_named_by_mean_score(spark):
+    # Means: 7 has 35, 4 has 80 (a null score doesn't count), 5 and 9 tie at 20, 1 has no score.
+    rows = [(7, 30.0), (7, 40.0), (4, 80.0), (4, None), (9, 20.0), (5, 10.0), (5, 30.0), (1, None), (None, 99.0)]
+    df = spark.createDataFrame(rows, "raw_label int, heat_score double")
     got = {r["raw_label"]: (r["cluster_id"], r["cluster_label"]) for r in rank_clusters(df).collect()}
-    assert got == {1: (0, "Hot"), 2: (1, "Rising"), 0: (2, "Balanced"), 3: (3, "Cooling")}
+    assert got == {4: (0, "Hot"), 7: (1, "Rising"), 5: (2, "Balanced"), 9: (3, "Cooling"), 1: (4, "Soft"), None: (None, None)}
+
+
+def test_clusters_do_not_depend_on_partitions(spark):
+    rnd = random.Random(11)
+    rows = [(f"{i:05d}", rnd.random(), rnd.random(), rnd.random(), 100 * rnd.random()) for i in range(150)]
+    df = spark.createDataFrame(rows, "_zip string, median_listing_price_yy double, pending_ratio double, price_reduced_share double, heat_score double")
+    found = [{r["_zip"]: r["cluster_id"] for r in cluster_markets(d, starts=3).collect()} for d in (df, df.repartition(5, "heat_score"), df.orderBy(F.desc("heat_score")).coalesce(1))]
+    assert found[0] == found[1] == found[2]

@@ -40,7 +40,17 @@ def test_retention_drops_oldest_months(spark, scratch):
     store.retain(2)
     months = sorted(r[0] for r in store.read().select("data_through").distinct().collect())
     assert months == [dt.date(2026, 4, 1), dt.date(2026, 5, 1)]
-    assert not os.path.exists(os.path.join(scratch, "h", "version=1"))
+    assert sorted(f for f in os.listdir(os.path.join(scratch, "h")) if "=" in f) == ["data_through=2026-04-01", "data_through=2026-05-01"]
+
+
+def test_months_of_earlier_runs_are_hidden_not_deleted(spark, scratch):
+    s = scores_frame(spark, [("00001", "a, tx", 1.0)])
+    for m in (3, 4, 5):
+        store = history.SnapshotStore(spark, os.path.join(scratch, "h"))
+        store.record(history.snapshot_rows(s, dt.date(2026, m, 1)))
+        store.retain(1)
+        assert [r["data_through"] for r in store.read().collect()] == [dt.date(2026, m, 1)]
+    assert os.path.exists(os.path.join(scratch, "h", "data_through=2026-03-01"))
 
 
 def test_retention_needs_one_month(spark, scratch):
@@ -53,14 +63,17 @@ def test_single_snapshot_has_no_momentum(spark):
     assert history.momentum(s).count() == 0
 
 
-def test_unchanged_market_has_zero_delta(spark):
-    may = history.snapshot_rows(scores_frame(spark, [("00001", "a, tx", 5.0), ("00002", "b, tx", 0.0), ("00003", "c, tx", 10.0)]), dt.date(2026, 5, 1))
-    june = history.snapshot_rows(scores_frame(spark, [("00001", "a, tx", 5.0), ("00002", "b, tx", 4.0)]), dt.date(2026, 6, 1))
+def test_momentum_worked_by_hand(spark):
+    # One feature scored over both months together: 2, 4, 6 in March and 6, 2, 8 in April, clipped to 2 and 7.9.
     weights = {"median_listing_price_yy": 1.0}
-    moves = {r["_zip"]: r for r in history.momentum(may.unionByName(june), weights).collect()}
-    assert set(moves) == {"00001", "00002"}
-    assert moves["00001"]["delta"] == 0.0
-    assert moves["00002"]["delta"] > 0
+    march = history.snapshot_rows(scores_frame(spark, [("20001", "a, ut", 2.0), ("20002", "b, ut", 4.0), ("20003", "gone, ut", 6.0)]), dt.date(2026, 3, 1))
+    april = history.snapshot_rows(scores_frame(spark, [("20001", "a, ut", 6.0), ("20002", "b, ut", 2.0), ("20004", "new, ut", 8.0)]), dt.date(2026, 4, 1))
+    older = history.snapshot_rows(scores_frame(spark, [("20001", "a, ut", 900.0)]), dt.date(2026, 2, 1))
+    moves = {r["_zip"]: r for r in history.momentum(march.unionByName(april).unionByName(older), weights).collect()}
+    assert set(moves) == {"20001", "20002"}
+    assert round(moves["20001"]["delta"], 3) == round(100 * 4 / 5.9, 3)
+    assert round(moves["20002"]["delta"], 3) == round(-100 * 2 / 5.9, 3)
+    assert {r["prev_through"] for r in moves.values()} == {dt.date(2026, 3, 1)}
 
 
 def test_top_movers_flags_gainers_and_ignores_missing(spark):
@@ -94,7 +107,7 @@ def test_backfill_store_is_idempotent(spark, scratch):
 def test_mining_run_writes_scores_and_its_month_once(spark, scratch):
     path = table_dir("sf0.001")
     for _ in range(2):
-        stored = incremental.mine_and_record(spark, path, scratch)
+        stored = mining.mine_zip_scores(spark, path, scratch)
     hist = history.SnapshotStore(spark, os.path.join(scratch, "score_history")).read()
     latest = inputs.zip_rows(spark, path).agg(F.max("_period")).first()[0]
     assert [r[0] for r in hist.select("data_through").distinct().collect()] == [latest]

@@ -11,6 +11,7 @@ from marketheat.plans import incremental, inputs, side_tables
 from marketheat.sources.files import SchemaError
 from tests.conftest import table_dir
 
+REFRESHED = ["hpi_state", "hpi_metro", "acs_responses", "fetch_manifest", "source_probes"]
 SOURCES = ["zip_history", "zip_current", "county_history", "sales_tracker", "macro_files", "macro_catalog"]
 
 
@@ -30,11 +31,11 @@ def test_every_source_passes_on_complete_tables(spark):
 
 def test_missing_column_is_reported_and_fails(spark, scratch):
     copy_tables(spark, scratch, drop=("sales_tracker", "MEDIAN_DOM"))
-    rows = {r["source"]: (r["missing"], r["ok"]) for r in incremental.validate_source_columns(spark, scratch).collect()}
+    rows = {r["source"]: (r["missing"], r["ok"]) for r in incremental.validate_source_columns(spark, scratch, fail=False).collect()}
     assert rows["sales_tracker"] == (["MEDIAN_DOM"], False)
     with pytest.raises(SchemaError) as err:
-        incremental.validate_source_columns(spark, scratch, fail=True)
-    assert err.value.missing == ["MEDIAN_DOM"]
+        incremental.validate_source_columns(spark, scratch)
+    assert err.value.missing == ["sales_tracker.MEDIAN_DOM"]
     with pytest.raises(SchemaError):
         inputs.sales_panel(spark, scratch)
 
@@ -54,7 +55,7 @@ def test_macro_load_fails_when_no_series_remains(spark, scratch):
     lines.write.parquet(os.path.join(scratch, "macro_files.parquet"))
     catalog.write.parquet(os.path.join(scratch, "macro_catalog.parquet"))
     with pytest.raises(side_tables.NoSeriesError):
-        side_tables.load_macro_series(spark, scratch, check=True)
+        side_tables.load_macro_series(spark, scratch)
 
 
 def test_required_lists_are_exact():
@@ -70,10 +71,12 @@ def test_refresh_leaves_failed_source_state_untouched(spark, scratch):
     from marketheat.plans.refresh import refresh_all, source_of
 
     data = os.path.join(scratch, "landed")
-    names = SOURCES + ["hpi_state", "hpi_metro", "acs_responses", "fetch_manifest", "source_probes"]
+    names = SOURCES + REFRESHED
     copy_tables(spark, data, drop=("sales_tracker", "MEDIAN_DOM"), names=names)
     t = datetime(2026, 11, 1, tzinfo=timezone.utc)
-    manifest = refresh_all(spark, data, os.path.join(scratch, "out"), t, force=True)
+    with pytest.raises(SchemaError, match="MEDIAN_DOM"):
+        refresh_all(spark, data, os.path.join(scratch, "out"), t, force=True)
+    manifest = spark.read.parquet(os.path.join(scratch, "out", "manifest"))
     old = spark.read.parquet(os.path.join(data, "fetch_manifest.parquet"))
     tracker_now = manifest.where(source_of(F.col("name")) == "sales_tracker")
     tracker_before = old.where(source_of(F.col("name")) == "sales_tracker")
@@ -91,7 +94,7 @@ def test_refresh_rebuilds_only_changed_sources(spark, scratch):
     from marketheat.plans.refresh import refresh_all, source_of
 
     data = os.path.join(scratch, "landed")
-    names = SOURCES + ["hpi_state", "hpi_metro", "acs_responses", "fetch_manifest", "source_probes"]
+    names = SOURCES + REFRESHED
     copy_tables(spark, data, names=names)
     changed = {
         r[0]

@@ -16,37 +16,24 @@ def scores(spark, rows, weights=W):
     return [r["heat_score"] for r in heat_score(df, weights).orderBy("id").collect()]
 
 
-def test_positive_weight_raises_score(spark):
-    s = scores(spark, [(1, 0.0, 1.0), (2, 5.0, 1.0), (3, 10.0, 1.0)])
-    assert s[0] < s[1] < s[2]
+def test_scores_worked_by_hand(spark):
+    # a is clipped to 0.08..7.96 and b to 1.02..4.98 (1st and 99th percentiles of 0, 4, 8 and of 3, 1, 5).
+    # Scaled: a 0, 0.497462, 1 and b 0.5, 0, 1; so a - b is -0.5, 0.497462, 0.
+    s = scores(spark, [(1, 0.0, 3.0), (2, 4.0, 1.0), (3, 8.0, 5.0), (4, None, 9.0), (5, 90.0, None)])
+    assert s[3:] == [None, None]
+    assert [round(x, 4) for x in s[:3]] == [0.0, 100.0, 50.0]
 
 
-def test_negative_weight_lowers_score(spark):
-    s = scores(spark, [(1, 1.0, 0.0), (2, 1.0, 5.0), (3, 1.0, 10.0)])
-    assert s[0] > s[1] > s[2]
+def test_one_misprint_moves_the_others_little(spark):
+    # Of 301 rows the 99th percentile is the 298th, so one misprint (a price typed a thousand times over) sets no bound.
+    rows = [(i, 100.0 + i % 7, 1.0) for i in range(300)]
+    clean = scores(spark, [*rows, (300, 106.0, 1.0)])
+    misprint = scores(spark, [*rows, (300, 106000.0, 1.0)])
+    assert clean == misprint
 
 
-def test_incomplete_row_stays_without_score(spark):
-    s = scores(spark, [(1, 1.0, 0.0), (2, None, 0.0), (3, 3.0, 0.0)])
-    assert len(s) == 3 and s[1] is None and s[0] is not None
-
-
-def test_range_is_zero_to_just_under_hundred(spark):
-    rows = [(i, float(i), float(20 - i)) for i in range(20)]
-    s = scores(spark, rows)
-    assert math.isclose(min(s), 0.0, abs_tol=1e-6) and math.isclose(max(s), 100.0, abs_tol=1e-6)
-    assert max(s) < 100.0
-
-
-def test_all_null_feature_gives_no_scores(spark):
-    s = scores(spark, [(1, None, 1.0), (2, None, 2.0)])
-    assert s == [None, None]
-
-
-def test_outlier_does_not_compress_the_rest(spark):
-    rows = [(i, i * 20.0 / 198, 0.0) for i in range(199)] + [(199, 1e6, 0.0)]
-    s = scores(spark, rows, {"a": 1.0})
-    assert max(s[:199]) - min(s[:199]) > 50
+def test_a_feature_that_nobody_reports(spark):
+    assert scores(spark, [(7, 3.0, None), (8, 4.0, None), (9, None, None)]) == [None] * 3
 
 
 def test_single_valid_row_scores_zero(spark):

@@ -80,13 +80,15 @@ def test_macro_missing_marker_headers_and_notes(spark):
     assert [r[0] for r in macro.skipped_series(ldf, cat, out).collect()] == ["C"]
 
 
-def test_latest_value_and_year_ago_change(spark):
-    obs = [("S", dt.date(2025, 1, 1), 10.0), ("S", dt.date(2025, 6, 1), 12.0), ("S", dt.date(2026, 1, 1), 15.0), ("S", dt.date(2026, 2, 1), 16.0)]
-    df = spark.createDataFrame(obs, "series_id string, date date, value double").select(
-        "*", F.lit("S").alias("label"), F.lit("monthly").alias("freq"), F.lit("").alias("units")
+def test_latest_values_worked_by_hand(spark):
+    # Invented quarterly series. A null ends Q, so its latest value is from April; a year before that is
+    # exactly in April. W has nothing a year before its only value.
+    quarters = [("Q", dt.date(2024, 4, 1), 3.5), ("Q", dt.date(2024, 7, 1), 9.0), ("Q", dt.date(2025, 1, 1), 4.0), ("Q", dt.date(2025, 4, 1), 2.5), ("Q", dt.date(2025, 7, 1), None)]
+    df = spark.createDataFrame([*quarters, ("W", dt.date(2025, 5, 5), 1.0)], "series_id string, date date, value double").select(
+        "*", F.lit("a name").alias("label"), F.lit("quarterly").alias("freq"), F.lit("").alias("units")
     )
-    r = indicators.latest_values(df).first()
-    assert (r["value"], r["change"], r["change_1y"]) == (16.0, 1.0, 6.0)
+    got = {r["series_id"]: (r["value"], r["change"], r["change_1y"]) for r in indicators.latest_values(df).collect()}
+    assert got == {"Q": (2.5, -1.5, -1.0), "W": (1.0, None, None)}
 
 
 def test_leap_day_anniversary(spark):

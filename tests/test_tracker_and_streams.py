@@ -29,11 +29,23 @@ def test_latest_publication_wins_and_merge_is_idempotent(spark, scratch):
     table.merge(b)
     table.merge(a)
     table.merge(b)
-    got = sorted((r["REGION"], r["MEDIAN_SALE_PRICE"]) for r in table.read().collect())
+    got = sorted((r["REGION"], r["MEDIAN_SALE_PRICE"]) for r in table.read(a.schema).collect())
     assert got == [("Zip Code: 00001", 2.0), ("Zip Code: 00002", 5.0)]
     assert current_rows(a.unionByName(b)).count() == 2
 
 
+def test_a_blank_period_may_come_later(spark, scratch):
+    # Tracker rows made up for the test.
+    t = dt.datetime(2026, 1, 1)
+    dated = rows(spark, [("zip code", "Zip Code: 00001", "2025-12-31", 30, "All Residential", 1.0, t)])
+    blank = rows(spark, [("zip code", "Zip Code: 00001", "", 30, "All Residential", 2.0, t)])
+    for name, order in (("a", (dated, blank)), ("b", (blank, dated))):
+        table = MergedTable(spark, os.path.join(scratch, name))
+        for part in order:
+            table.merge(part)
+        assert sorted(r["PERIOD_END"] for r in table.read(dated.schema).collect()) == ["", "2025-12-31"]
+
+
 def test_sales_panel_keeps_every_latest_row(spark):
     t1, t2 = dt.datetime(2026, 1, 1), dt.datetime(2026, 2, 1)
     df = spark.createDataFrame(
@@ -75,4 +87,4 @@ def test_tracker_stream_equals_batch_merge(spark, scratch):
     split_landing(spark, os.path.join(table_dir("sf0.001"), "sales_tracker.parquet"), landing, parts=3)
     table = jobs.merge_tracker_stream(spark, landing, os.path.join(scratch, "t"), os.path.join(scratch, "ck"), max_files=1)
     raw = spark.read.parquet(os.path.join(table_dir("sf0.001"), "sales_tracker.parquet"))
-    same_rows(spark_rows(table.read(raw.columns)), spark_rows(current_rows(raw)))
+    same_rows(spark_rows(table.read(raw.schema)), spark_rows(current_rows(raw)))
