@@ -15,15 +15,18 @@ its partial scores in the lists.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketheat.llm.vectors import as_matrices, best, search_blocks
+from marketheat.llm.vectors import AT_ONCE, as_matrices, best, search_blocks
 from marketheat.session import ship_package
 
 LISTS = 2
+BLOCK = 8192  # rows compared in one task at a time
 
 
 def top_k(queries: DataFrame, rows: DataFrame, k: int, lists: int = LISTS) -> DataFrame:
@@ -48,10 +51,17 @@ def top_k(queries: DataFrame, rows: DataFrame, k: int, lists: int = LISTS) -> Da
             p[same, at[same]] = -np.inf
         return own, ids, parts
 
+    def by_slices(search: Callable[[pa.Table, pa.Table], pa.Table], empty: pa.Schema) -> Callable[[pa.Table, pa.Table], pa.Table]:
+        """Search for a few queries at a time, so that few scores are in memory."""
+
+        def run(q: pa.Table, r: pa.Table) -> pa.Table:
+            q, r = first_of_id(q), first_of_id(r)
+            found = [search(q.slice(i, AT_ONCE), r) for i in range(0, len(q), AT_ONCE)] if len(r) else []
+            return pa.concat_tables([empty.empty_table(), *found])
+
+        return run
+
     def gather(q: pa.Table, r: pa.Table) -> pa.Table:
-        q, r = first_of_id(q), first_of_id(r)
-        if not len(q) or not len(r):
-            return pa.table({"query_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
         own, ids, parts = partial_scores(q, r)
         n = min(k, len(ids))
         seen = np.sort(np.concatenate([np.argpartition(-p, n - 1, axis=1)[:, :n] for p in parts], axis=1), axis=1)
@@ -62,9 +72,6 @@ def top_k(queries: DataFrame, rows: DataFrame, k: int, lists: int = LISTS) -> Da
         return pa.table({"query_id": own[i], "score": scores[i, j]})
 
     def collect(q: pa.Table, r: pa.Table) -> pa.Table:
-        q, r = first_of_id(q), first_of_id(r)
-        if not len(q) or not len(r):
-            return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.int64())})
         own, ids, parts = partial_scores(q, r)
         cutoff = q["cutoff"].to_numpy()
         i, j = np.nonzero(np.logical_or.reduce([p >= cutoff[:, None] / lists for p in parts]))
@@ -74,12 +81,14 @@ def top_k(queries: DataFrame, rows: DataFrame, k: int, lists: int = LISTS) -> Da
         top = best(i, ids[j], scores, k)
         return pa.table({"query_id": own[i[top]], "vec_id": ids[j[top]], "score": scores[top].astype(np.int64)})
 
+    local = pa.schema([("query_id", pa.int64()), ("score", pa.float64())])
+    whole = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
     ranked = Window.partitionBy("query_id")
-    gathered = search_blocks(queries, rows, gather, "query_id long, score double")
+    gathered = search_blocks(queries, rows, by_slices(gather, local), "query_id long, score double", BLOCK)
     cutoffs = gathered.withColumn("place", F.row_number().over(ranked.orderBy(F.desc("score")))).where(F.col("place") <= k)
     cutoffs = cutoffs.where(F.col("place") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("cutoff"))
     with_cutoff = queries.join(cutoffs, "vec_id", "left").fillna(float("-inf"), ["cutoff"])
-    collected = search_blocks(with_cutoff, rows, collect, "query_id long, vec_id long, score long")
+    collected = search_blocks(with_cutoff, rows, by_slices(collect, whole), "query_id long, vec_id long, score long", BLOCK)
     rank = F.row_number().over(ranked.orderBy(F.desc("score"), "vec_id"))
     return collected.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketheat.llm.exact_search import first_of_id
-from marketheat.llm.vectors import as_matrices, best, search_blocks
+from marketheat.llm.vectors import AT_ONCE, as_matrices, best, search_blocks
 from marketheat.session import ship_package
 
 TABLES = 8
 PROBES = 16
+BLOCK = 65536  # rows of a table searched in one task at a time
 _EQUAL = 1e-9  # products nearer than this are compared again, summed in one fixed order
 
 
@@ -71,17 +72,16 @@ def nearest(queries: DataFrame, rows: DataFrame, k: int, tables: int = TABLES, p
             for axis in np.unique(filed):
                 start, end = np.searchsorted(filed[by_bucket], [axis, axis + 1])
                 members = by_bucket[start:end]
-                asking = np.flatnonzero((looked == axis).any(1))
-                if not len(asking):
-                    continue
-                near = a[asking] @ b[members].T
-                near[own[asking][:, None] == ids[members]] = -np.inf
-                least = np.partition(near, -k, axis=1)[:, -k, None] if len(members) > k else -np.finfo(float).max
-                i, j = np.nonzero((near >= least - _EQUAL) & (near > -np.inf))
-                i, j = asking[i], members[j]
-                scores = np.einsum("ij,ij->i", a[i], b[j])
-                top = best(i, ids[j], scores, k)
-                found.append((i[top], j[top], scores[top]))
+                everyone = np.flatnonzero((looked == axis).any(1))
+                for asking in (everyone[n : n + AT_ONCE] for n in range(0, len(everyone), AT_ONCE)):
+                    near = a[asking] @ b[members].T
+                    near[own[asking][:, None] == ids[members]] = -np.inf
+                    least = np.partition(near, -k, axis=1)[:, -k, None] if len(members) > k else -np.finfo(float).max
+                    i, j = np.nonzero((near >= least - _EQUAL) & (near > -np.inf))
+                    i, j = asking[i], members[j]
+                    scores = np.einsum("ij,ij->i", a[i], b[j])
+                    top = best(i, ids[j], scores, k)
+                    found.append((i[top], j[top], scores[top]))
         i, j, scores = (np.concatenate(x) for x in zip(*found, strict=True))
         top = best(i, ids[j], scores, k)
         return pa.table({"query_id": own[i[top]], "vec_id": ids[j[top]], "score": scores[top]})
@@ -89,7 +89,7 @@ def nearest(queries: DataFrame, rows: DataFrame, k: int, tables: int = TABLES, p
     def in_tables(df: DataFrame) -> DataFrame:
         return df.select("vec_id", "vector", F.explode(F.sequence(F.lit(0), F.lit(tables - 1))).alias("table"))
 
-    found = search_blocks(in_tables(queries), in_tables(rows), look_up, "query_id long, vec_id long, score double", tables)
+    found = search_blocks(in_tables(queries), in_tables(rows), look_up, "query_id long, vec_id long, score double", BLOCK, tables)
     once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return once.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

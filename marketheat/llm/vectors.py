@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BLOCK = 16384  # rows in a block; its vectors and their scores against a few queries fit in a task's memory
-QUERY_BLOCK = 4096
+QUERY_BLOCK = 4096  # queries in a block
+AT_ONCE = 256  # queries whose scores against a block are held at a time
 
 
 def usable(vector: Column) -> Column:
@@ -47,28 +47,27 @@ def best(query: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.n
     return order[rank < k]
 
 
-def search_blocks(queries: DataFrame, rows: DataFrame, search: Callable[[pa.Table, pa.Table], pa.Table], schema: str, tables: int = 1) -> DataFrame:
+def search_blocks(queries: DataFrame, rows: DataFrame, search: Callable[[pa.Table, pa.Table], pa.Table], schema: str, block: int, tables: int = 1) -> DataFrame:
     """Run ``search(queries, rows)`` on every pair of a block of queries and a block of rows.
 
-    Both frames have a ``vec_id``, which deals them into blocks of bounded
-    size, so a frequent vector or label makes no block larger. With several
+    Both frames have a ``vec_id``, which deals them into blocks of about
+    ``block`` rows, so a frequent vector or label makes no block larger. With several
     ``tables`` both have a column ``table`` too and only meet within it. A
     row is sent once for each block of queries and a query once for each
     block of rows; no pair of them ever becomes a row by itself.
     """
     n_queries, n_rows = (df.count() / tables for df in (queries, rows))
     query_blocks = max(1, -(-int(n_queries) // QUERY_BLOCK))
-    slots = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    row_blocks = max(1, -(-int(n_rows) // BLOCK), -(-slots // (query_blocks * tables)))
+    row_blocks = max(1, -(-int(n_rows) // block))
 
-    def block(n: int) -> Column:
+    def dealt(n: int) -> Column:
         return F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
 
     def every(n: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
     renewed = queries.select(*[F.col(c).alias(c) for c in queries.columns])  # both frames may stem from the same one
-    q = renewed.withColumn("query_block", block(query_blocks)).withColumn("row_block", every(row_blocks))
-    r = rows.withColumn("row_block", block(row_blocks)).withColumn("query_block", every(query_blocks))
+    q = renewed.withColumn("query_block", dealt(query_blocks)).withColumn("row_block", every(row_blocks))
+    r = rows.withColumn("row_block", dealt(row_blocks)).withColumn("query_block", every(query_blocks))
     keys = ["row_block", "query_block", *["table"] * (tables > 1)]
     return q.groupBy(*keys).cogroup(r.groupBy(*keys)).applyInArrow(search, schema)
