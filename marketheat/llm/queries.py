@@ -77,7 +77,7 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = table(spark, sf_dir, "documents").select("doc_id", "text")
     held_out = bucket_of(F.col("doc_id"), 4) == 2
     labels = table(spark, sf_dir, "labels").where(~held_out).select("doc_id", "quality")
-    network = quality.learn_quality(docs.join(labels, "doc_id"))
+    network = quality.learn_quality(docs, labels)
     scored, score = quality.score_quality(docs, network)
     return scored.select("doc_id", held_out.alias("held_out"), F.col(score).alias("score"), (F.col(score) >= GOOD).cast("int").alias("predicted"))
 

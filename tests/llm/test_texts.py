@@ -136,4 +136,4 @@ def test_quality_of_odd_texts(spark, documents, monkeypatch):
     assert all(0 <= s <= 1 for s in scores.values())
     monkeypatch.setattr(quality, "_PIECE", 64)
     assert network.score("many words " * 50) == pytest.approx(scores[4])
-    assert quality.learn_quality(documents([]).selectExpr("*", "1 AS quality")).score("x") == scores[3]
+    assert quality.learn_quality(docs, documents([]).selectExpr("doc_id", "1 AS quality")).score("x") == scores[3]
