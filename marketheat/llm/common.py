@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 # White space that separates words: space, tab, line feed, vertical tab, form feed, carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
+_ROWS = 500
 
 
 def free_name(df: DataFrame, wanted: str) -> str:
@@ -25,13 +26,14 @@ def text_udf(make: Callable[[], Callable[[str], Any]], returns: str, arrow: pa.D
     """A vectorised function of one text column, null texts read as empty.
 
     ``make`` runs once per task, where it loads what the task needs, and
-    returns the function of a single text. Texts are decoded one by one, so
-    a task holds one Arrow batch and one text at a time.
+    returns the function of a single text. Texts are decoded one by one and
+    results are sent on every few hundred rows, so a task holds one Arrow batch
+    of texts and few results at a time.
     """
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         of_text = make()
-        for texts in batches:
+        for texts in (b.slice(i, _ROWS) for b in batches for i in range(0, len(b), _ROWS)):
             yield pa.array([of_text(t.as_py() or "") for t in texts], arrow)
 
     return F.arrow_udf(run, returns)
