@@ -23,8 +23,8 @@ from marketheat.session import ship_package
 UNKNOWN = "und"
 PROFILE_SIZE = 400
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
-_PIECE = 1 << 20  # characters counted at a time, so that memory doesn't grow with a text
-_ROWS = 500  # training texts counted at a time
+_PIECE = 1 << 18  # characters counted at a time, so that memory doesn't grow with a text
+_ROWS = 100  # training texts counted at a time
 
 
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
