@@ -120,4 +120,6 @@ def identify_languages(docs: DataFrame, profiles: Profiles, text: str = "text")
     def make():
         return lambda t: dict(zip(("lang", "score"), profiles.identify(t), strict=True))
 
-    return docs.withColumn(found, text_udf(make, "lang string, score double", arrow)(F.col(text))), found
+    # Spark would otherwise run it once more for a filter on the result.
+    once = text_udf(make, "lang string, score double", arrow).asNondeterministic()
+    return docs.withColumn(found, once(F.col(text))), found
