@@ -21,7 +21,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketheat import config
+from marketheat.operators.quantiles import exact_quantiles
 from marketheat.operators.series import month_index
+from marketheat.session import materialize
 
 FORECAST_COLUMNS = ["_zip", "ds", "yhat", "yhat_lower", "yhat_upper", "is_forecast"]
 BACKTEST_COLUMNS = ["_zip", "ds", "actual", "yhat", "yhat_lower", "yhat_upper", "abs_pct_error"]
@@ -157,10 +159,12 @@ def mape_summary(backtest: DataFrame, key: str = "_zip") -> DataFrame:
 
 def backtest_overview(summary: DataFrame, key: str = "_zip") -> DataFrame:
     """Markets tested, median MAPE (not rounded first) and the worst market."""
+    summary = materialize(summary)
     worst = F.min(F.struct((-F.col("mape_pct")).alias("neg"), F.col(key).alias("k")))
+    median = exact_quantiles(summary, ["mape_pct"], [0.5]).first()["mape_pct"][0]
     return summary.agg(
         F.count(F.lit(1)).alias("markets_tested"),
-        F.median("mape_pct").alias("median_mape_pct"),
+        F.lit(median).cast("double").alias("median_mape_pct"),
         worst.getField("k").alias("worst_zip"),
         (-worst.getField("neg")).alias("worst_mape_pct"),
     )

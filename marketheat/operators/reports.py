@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketheat.functions.columns import state_of
+from marketheat.operators.quantiles import exact_quantiles
 
 
 def ranked(df: DataFrame, order: list[Column], n: int, rank: str = "rank") -> DataFrame:
@@ -132,22 +133,14 @@ def cluster_summary(scores: DataFrame, scored_only: bool = True) -> DataFrame:
 def cluster_distribution(scores: DataFrame) -> DataFrame:
     """Box-plot statistics of scores per cluster: quartiles, 1.5 IQR whiskers, outliers."""
     members = scores.where(F.col("cluster_label").isNotNull() & F.col("heat_score").isNotNull())
-    q = members.groupBy("cluster_label", "cluster_id").agg(
-        F.count(F.lit(1)).alias("members"),
-        F.percentile("heat_score", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
-    )
-    q = q.select(
-        "cluster_label",
-        "cluster_id",
-        "members",
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"),
-    )
+    cluster = ["cluster_label", "cluster_id"]
+    q = members.groupBy(*cluster).agg(F.count(F.lit(1)).alias("members"))
+    q = q.join(exact_quantiles(members, ["heat_score"], [0.25, 0.5, 0.75], cluster), cluster)
+    q = q.select(*cluster, "members", *[F.col("heat_score")[i].alias(c) for i, c in enumerate(["q1", "median", "q3"])])
     q = q.withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).withColumn(
         "_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
     )
-    joined = members.select("cluster_label", "heat_score").join(q, on="cluster_label")
+    joined = members.select("cluster_label", "heat_score").join(F.broadcast(q), on="cluster_label")
     s = F.col("heat_score")
     out = joined.groupBy("cluster_label", "cluster_id", "members", "q1", "median", "q3").agg(
         F.min(F.when(s >= F.col("_lo"), s)).alias("whisker_low"),

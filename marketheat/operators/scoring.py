@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketheat import config
+from marketheat.operators.quantiles import exact_quantiles
 from marketheat.session import materialize
 
 SCORE_GUARD = 1e-9
@@ -75,13 +76,12 @@ def valid_mask(features: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(f).isNotNull() for f in features])
 
 
-def _bounds_struct(features: list[str], lo: float, hi: float, approx: bool, accuracy: int) -> Column:
+def _clip_bounds(valid: DataFrame, features: list[str], lo: float, hi: float, by: list[str], approx: bool, accuracy: int) -> DataFrame:
+    """One row per group: for each feature an array of its two clip bounds."""
+    if not approx:
+        return exact_quantiles(valid, features, [lo, hi], by)
     qs = F.array(F.lit(lo), F.lit(hi))
-    parts = []
-    for f in features:
-        q = F.percentile_approx(f, qs, accuracy) if approx else F.percentile(f, qs)
-        parts.append(q.alias(f))
-    return F.struct(*parts)
+    return valid.groupBy(*by).agg(*[F.percentile_approx(f, qs, accuracy).alias(f) for f in features])
 
 
 def feature_bounds(
@@ -96,20 +96,17 @@ def feature_bounds(
     """Clip bounds per feature over valid rows: one row per group and feature.
 
     ``approx`` uses ``percentile_approx`` (Greenwald-Khanna sketch, mergeable
-    across partitions, rank error at most ``n / accuracy``) for populations too
-    large for the exact percentile, which buffers every value of a group.
+    across partitions, rank error at most ``n / accuracy``), which reads the
+    population once; exact bounds read it twice.
     """
     by = list(by or [])
     valid = df.where(valid_mask(features))
-    agg = valid.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("valid"), _bounds_struct(features, lo, hi, approx, accuracy).alias("_b")
-    )
-    stacked = F.inline(
-        F.array(*[F.struct(F.lit(f).alias("feature"), F.col("_b").getField(f).alias("_q")) for f in features])
-    )
-    return agg.select(*by, "valid", stacked).select(
-        *by, "feature", "valid", F.col("_q")[0].alias("lo"), F.col("_q")[1].alias("hi")
-    )
+    counts = valid.groupBy(*by).agg(F.count(F.lit(1)).alias("valid"))
+    bounds = _clip_bounds(valid, features, lo, hi, by, approx, accuracy)
+    stacked = F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f)[0].alias("lo"), F.col(f)[1].alias("hi")) for f in features]))
+    if not by:
+        return bounds.select(F.lit(counts.first()["valid"]).alias("valid"), stacked).select("feature", "valid", "lo", "hi")
+    return bounds.join(counts, by).select(*by, "valid", stacked).select(*by, "feature", "valid", "lo", "hi")
 
 
 def winsorize(df: DataFrame, cols: list[str], lo: float = config.CLIP_LO, hi: float = config.CLIP_HI) -> DataFrame:
@@ -119,11 +116,10 @@ def winsorize(df: DataFrame, cols: list[str], lo: float = config.CLIP_LO, hi: fl
     The bounds are one aggregate row, applied as literals; ``least`` and
     ``greatest`` skip NULLs, so the clip is guarded to keep missing values.
     """
-    qs = F.array(F.lit(lo), F.lit(hi))
-    b = df.select(*[F.percentile(c, qs).alias(c) for c in cols]).first()
+    b = exact_quantiles(df, cols, [lo, hi]).first()
     out = df
     for c in cols:
-        if b[c] is None:
+        if b[c][0] is None:
             continue
         clipped = F.least(F.greatest(F.col(c), F.lit(b[c][0])), F.lit(b[c][1]))
         out = out.withColumn(c, F.when(F.col(c).isNotNull(), clipped))
@@ -162,13 +158,14 @@ def heat_score(
     and the score range are fitted like a scaler: each is one aggregate whose
     single row (two numbers per feature) is collected and applied as literals.
     With ``by``, each statistic is a grouped aggregate joined back on the group
-    key; the groups are snapshots, so those tables hold one row per snapshot.
+    key; the groups are snapshots, so those tables hold one row per snapshot
+    and are broadcast.
     """
     features = list(weights)
     valid = valid_mask(features)
     by = list(by or [])
     if not by:
-        b = df.where(valid).select(_bounds_struct(features, lo, hi, approx, accuracy).alias("b")).first()["b"]
+        b = _clip_bounds(df.where(valid), features, lo, hi, by, approx, accuracy).first()
 
         def bound(f):
             q = b[f]
@@ -179,13 +176,13 @@ def heat_score(
         if r["mn"] is None:
             return df.withColumn(out, F.lit(None).cast("double"))
         return df.withColumn(out, _rescaled(raw, F.lit(r["mn"]), F.lit(r["mx"])))
-    bounds = df.where(valid).groupBy(*by).agg(_bounds_struct(features, lo, hi, approx, accuracy).alias("_hb"))
-    scored = df.join(bounds, on=by, how="left")
+    bounds = _clip_bounds(df.where(valid), features, lo, hi, by, approx, accuracy)
+    scored = df.join(F.broadcast(bounds.select(*by, F.struct(*features).alias("_hb"))), on=by, how="left")
     hb = F.col("_hb")
     raw = F.when(valid, _raw_score(weights, lambda f: (hb.getField(f)[0], hb.getField(f)[1])))
     scored = scored.withColumn("_raw", raw).drop("_hb")
     rng = scored.groupBy(*by).agg(F.min("_raw").alias("_rmin"), F.max("_raw").alias("_rmax"))
-    scored = scored.join(rng, on=by, how="left")
+    scored = scored.join(F.broadcast(rng), on=by, how="left")
     return scored.withColumn(out, _rescaled(F.col("_raw"), F.col("_rmin"), F.col("_rmax"))).drop(
         "_raw", "_rmin", "_rmax"
     )
