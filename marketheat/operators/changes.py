@@ -72,6 +72,33 @@ def update_manifest(manifest: DataFrame, probes: DataFrame, ingested: DataFrame,
     return kept.unionByName(fresh)
 
 
+def validated_objects(landed: DataFrame, required: dict[str, list[str]]) -> DataFrame:
+    """Every completely downloaded object: ``name, source, finished_at, missing``.
+
+    The download that finished last decides, ties to the greater id.
+    ``missing`` lists the columns that its source requires and its header
+    lacks; a source without an entry in ``required`` requires none.
+    """
+    attempt = F.struct("finished_at", "landing_id", "source", "header")
+    last = landed.where(F.col("finished_at").isNotNull()).groupBy("name").agg(F.max(attempt).alias("_a"))
+    last = last.select("name", "_a.source", "_a.finished_at", F.coalesce("_a.header", F.array().cast("array<string>")).alias("_header"))
+    need = F.array().cast("array<string>")
+    for source, names in required.items():
+        need = F.when(F.col("source") == source, F.array(*map(F.lit, names))).otherwise(need)
+    return last.select("name", "source", "finished_at", F.array_except(need, F.col("_header")).alias("missing"))
+
+
+def manifest_after(manifest: DataFrame, probes: DataFrame, passed: DataFrame) -> DataFrame:
+    """The manifest with a new row for each of the ``passed`` objects (``name``, ``finished_at``).
+
+    Validators come from the object's successful probe and are NULL without
+    one. Every other row stays as it was.
+    """
+    seen = probes.where(F.col("probe_ok")).select("name", *config.VALIDATORS)
+    fresh = passed.select("name", F.col("finished_at").alias("fetched_at")).join(seen, "name", "left").select(*MANIFEST_COLUMNS)
+    return manifest.select(*MANIFEST_COLUMNS).join(fresh.select("name"), "name", "left_anti").unionByName(fresh)
+
+
 def freshness(manifest: DataFrame, as_of: datetime | Column) -> DataFrame:
     """Whole days since each load (rounded down) and whether it is the newest load."""
     t = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp")

@@ -115,9 +115,9 @@ def _learned_forecast(series: DataFrame, out: str | None, periods: int, min_hist
     return _store(learned.forecast_markets(series, periods, min_history), out, "forecasts")
 
 
-def forecast_top_markets(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def forecast_top_markets(spark: SparkSession, data_dir: str, out: str | None = None, scores: DataFrame | None = None) -> DataFrame:
     """Learned 12-month forecasts with 90% intervals for the 30 hottest markets."""
-    return _learned_forecast(price_series(spark, data_dir), out, config.FORECAST_PERIODS, config.FORECAST_MIN_HISTORY)[0]
+    return _learned_forecast(price_series(spark, data_dir, scores=scores), out, config.FORECAST_PERIODS, config.FORECAST_MIN_HISTORY)[0]
 
 
 def forecast_all_markets(spark: SparkSession, data_dir: str, metric: str = "median_listing_price", out: str | None = None) -> DataFrame:
@@ -130,9 +130,9 @@ def _learned_backtest(series: DataFrame, out: str | None) -> tuple[DataFrame, Da
     return _store(learned.backtest_markets(series), out, "backtest")
 
 
-def backtest_top_markets(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def backtest_top_markets(spark: SparkSession, data_dir: str, out: str | None = None, scores: DataFrame | None = None) -> DataFrame:
     """Learned-model holdout errors of the 30 hottest markets' last six months."""
-    return _learned_backtest(price_series(spark, data_dir), out)[0]
+    return _learned_backtest(price_series(spark, data_dir, scores=scores), out)[0]
 
 
 def backtest_all_markets(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

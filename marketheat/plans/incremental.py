@@ -113,7 +113,7 @@ def backfill_score_history(spark: SparkSession, data_dir: str, months: int = 12,
     Each month is written as its own partition of ``store`` (a new folder by
     default; a rerun replaces months), and the stored history is returned.
     """
-    snaps = history.backfill_snapshots(inputs.zip_rows(spark, data_dir), months)
+    snaps = history.backfill_snapshots(inputs.zip_months(spark, data_dir, months), months)
     st = history.SnapshotStore(spark, store or run_folder(spark, "history"))
     st.record(snaps)
     return st.read()
@@ -130,10 +130,43 @@ def record_score_snapshot(spark: SparkSession, scores: DataFrame, data_through,
 def retain_snapshots(spark: SparkSession, data_dir: str, keep: int = 4, store: str | None = None) -> DataFrame:
     """The backfilled history kept to its ``keep`` latest months, stored under ``store``."""
     st = history.SnapshotStore(spark, store or run_folder(spark, "history"))
-    st.record(history.backfill_snapshots(inputs.zip_rows(spark, data_dir)))
+    st.record(history.backfill_snapshots(inputs.zip_months(spark, data_dir, 12)))
     st.retain(keep)
     return st.read()
 
 
-def score_momentum_of(history_rows: DataFrame) -> DataFrame:
-    return history.momentum(history_rows)
+def zip_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score change of every ZIP between the panel's two latest months, each as it stood then."""
+    return history.momentum(history.backfill_snapshots(inputs.zip_months(spark, data_dir, 2), 2))
+
+
+def county_momentum(spark: SparkSession, data_dir: str, store: str | None = None, keep: int = config.MAX_SNAPSHOTS) -> DataFrame | None:
+    """Score change of every county between the two latest snapshots of its stored history.
+
+    The panel's two latest months are recorded in ``store`` first (a new
+    folder by default; a rerun replaces them), which is kept to ``keep``
+    months. None when the county source is absent.
+    """
+    rows = inputs.county_months(spark, data_dir, 2)
+    if rows is None:
+        return None
+    st = history.SnapshotStore(spark, store or run_folder(spark, "county-history"), market=history.COUNTY)
+    st.record(history.backfill_snapshots(rows, 2, market=history.COUNTY))
+    st.retain(keep)
+    return history.momentum(st.read(), market=history.COUNTY)
+
+
+def record_landed_files(spark: SparkSession, data_dir: str, out: str | None = None, manifest: DataFrame | None = None) -> DataFrame:
+    """The ingest manifest after one run's downloads; failed sources keep their old state.
+
+    Stores the objects that failed validation, with their missing columns,
+    at ``out/failed_objects`` and only then the manifest at ``out/manifest``.
+    ``manifest`` is the one before the run, by default the landed one.
+    """
+    out = out or run_folder(spark, "landed-files")
+    tried = materialize(changes.validated_objects(inputs.raw(spark, data_dir, "landed_files"), REQUIRED))
+    passed = F.size("missing") == 0
+    write_table(tried.where(~passed), f"{out}/failed_objects")
+    manifest = manifest if manifest is not None else inputs.raw(spark, data_dir, "fetch_manifest")
+    new = changes.manifest_after(manifest, inputs.raw(spark, data_dir, "source_probes"), tried.where(passed))
+    return write_table(materialize(new), f"{out}/manifest")

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketheat import config
+from marketheat.operators.history import latest_months
 from marketheat.sources.files import open_source, table_path
 from marketheat.sources.panels import (
     clean_county_panel,
@@ -121,3 +123,20 @@ def county_rows(spark: SparkSession, data_dir: str):
 def sales_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_sales_panel(raw(spark, data_dir, "sales_tracker"))
 
+
+def zip_months(spark: SparkSession, data_dir: str, months: int, lookback: int = config.LOOKBACK) -> DataFrame:
+    """ZIP panel rows that the snapshots of the ``months`` latest periods need; older ones aren't read."""
+    return _months(raw(spark, data_dir, "zip_history"), zip_rows(spark, data_dir), clean_zip_panel, "_zip", months, lookback)
+
+
+def county_months(spark: SparkSession, data_dir: str, months: int, lookback: int = config.LOOKBACK) -> DataFrame | None:
+    """The same for counties; None when the optional source is absent."""
+    rows = county_rows(spark, data_dir)
+    if rows is None:
+        return None
+    return _months(raw(spark, data_dir, "county_history"), rows, clean_county_panel, "county_fips", months, lookback)
+
+
+def _months(source: DataFrame, rows: DataFrame, cleaner, key: str, months: int, lookback: int) -> DataFrame:
+    ends = latest_months(rows, months)
+    return rows_since(source, cleaner, key, month_start_minus(ends[-1], lookback - 1)) if ends else rows.where(F.lit(False))

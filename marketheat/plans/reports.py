@@ -2,7 +2,8 @@
 
 Each job opens its sources from ``data_dir``, derives the scores it needs
 and returns a DataFrame; nothing is collected except the small fitted
-statistics inside scoring and clustering.
+statistics inside scoring and clustering. Jobs over ZIP scores also take a
+stored ``scores`` table, and then read nothing else.
 """
 
 from __future__ import annotations
@@ -17,9 +18,9 @@ from marketheat.operators import reports
 from marketheat.plans import inputs, mining
 
 
-def top_markets(spark: SparkSession, data_dir: str, n: int = 25) -> DataFrame:
+def top_markets(spark: SparkSession, data_dir: str, n: int = 25, scores: DataFrame | None = None) -> DataFrame:
     """The hottest ZIP markets, ranked and labelled."""
-    return reports.top_markets(mining.zip_scores_unclustered(spark, data_dir), n)
+    return reports.top_markets(scores or mining.zip_scores_unclustered(spark, data_dir), n)
 
 
 def top_counties(spark: SparkSession, data_dir: str, n: int = 15):
@@ -27,24 +28,24 @@ def top_counties(spark: SparkSession, data_dir: str, n: int = 15):
     return None if scores is None else reports.top_counties(scores, n)
 
 
-def state_heat(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.state_heat(mining.zip_scores_unclustered(spark, data_dir))
+def state_heat(spark: SparkSession, data_dir: str, scores: DataFrame | None = None) -> DataFrame:
+    return reports.state_heat(scores or mining.zip_scores_unclustered(spark, data_dir))
 
 
-def filter_by_state(spark: SparkSession, data_dir: str, states: list[str] | None = ("ca", "tx")) -> DataFrame:
-    return reports.filter_by_state(mining.zip_scores_unclustered(spark, data_dir), list(states or []))
+def filter_by_state(spark: SparkSession, data_dir: str, states: list[str] | None = ("ca", "tx"), scores: DataFrame | None = None) -> DataFrame:
+    return reports.filter_by_state(scores or mining.zip_scores_unclustered(spark, data_dir), list(states or []))
 
 
-def top_markets_by_state(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    return reports.top_markets_by_state(mining.zip_scores_unclustered(spark, data_dir), n)
+def top_markets_by_state(spark: SparkSession, data_dir: str, n: int = 10, scores: DataFrame | None = None) -> DataFrame:
+    return reports.top_markets_by_state(scores or mining.zip_scores_unclustered(spark, data_dir), n)
 
 
-def search_markets(spark: SparkSession, data_dir: str, text: str = "ridge") -> DataFrame:
-    return reports.search_markets(mining.zip_scores_unclustered(spark, data_dir), text)
+def search_markets(spark: SparkSession, data_dir: str, text: str = "ridge", scores: DataFrame | None = None) -> DataFrame:
+    return reports.search_markets(scores or mining.zip_scores_unclustered(spark, data_dir), text)
 
 
-def sample_markets(spark: SparkSession, data_dir: str, n: int = 2000, seed: int = 42) -> DataFrame:
-    return reports.sample_markets(mining.zip_scores_unclustered(spark, data_dir), n, seed)
+def sample_markets(spark: SparkSession, data_dir: str, n: int = 2000, seed: int = 42, scores: DataFrame | None = None) -> DataFrame:
+    return reports.sample_markets(scores or mining.zip_scores_unclustered(spark, data_dir), n, seed)
 
 
 def cluster_markets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,12 +53,12 @@ def cluster_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     return mining.mine_zip_scores(spark, data_dir).select("_zip", "cluster_id", "cluster_label")
 
 
-def cluster_summary(spark: SparkSession, data_dir: str, scored_only: bool = True) -> DataFrame:
-    return reports.cluster_summary(mining.mine_zip_scores(spark, data_dir), scored_only)
+def cluster_summary(spark: SparkSession, data_dir: str, scored_only: bool = True, scores: DataFrame | None = None) -> DataFrame:
+    return reports.cluster_summary(scores or mining.mine_zip_scores(spark, data_dir), scored_only)
 
 
-def cluster_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.cluster_distribution(mining.mine_zip_scores(spark, data_dir))
+def cluster_distribution(spark: SparkSession, data_dir: str, scores: DataFrame | None = None) -> DataFrame:
+    return reports.cluster_distribution(scores or mining.mine_zip_scores(spark, data_dir))
 
 
 def compare_providers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +85,8 @@ def zip_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.market_directory(inputs.zip_rows(spark, data_dir), ["_zip"])
 
 
-def state_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.state_directory(mining.zip_scores_unclustered(spark, data_dir))
+def state_directory(spark: SparkSession, data_dir: str, scores: DataFrame | None = None) -> DataFrame:
+    return reports.state_directory(scores or mining.zip_scores_unclustered(spark, data_dir))
 
 
 def county_directory(spark: SparkSession, data_dir: str):

@@ -29,6 +29,13 @@ def seasonal_profile(spark: SparkSession, data_dir: str, metric: str = "median_l
     return series.seasonal_profile(market_series_slice(spark, data_dir, metric))
 
 
-def yoy_change(spark: SparkSession, data_dir: str, metric: str = "median_listing_price") -> DataFrame:
-    """Every market's value twelve points earlier, difference and ratio."""
-    return series.yoy_change(series.monthly_series(inputs.zip_rows(spark, data_dir), metric))
+def yoy_change(
+    spark: SparkSession, data_dir: str, metric: str = "median_listing_price", markets=None, start=None, end=None, last_n: int | None = None
+) -> DataFrame:
+    """Each market's value twelve points earlier, difference and ratio.
+
+    ``markets``, ``start`` and ``end`` choose the series, in which the lag
+    counts; ``last_n`` keeps each market's latest points only.
+    """
+    points = market_series_slice(spark, data_dir, metric, markets, start, end)
+    return series.yoy_change(series.monthly_series(points, "value", period="ds"), last_n=last_n)
