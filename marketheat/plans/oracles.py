@@ -514,6 +514,113 @@ xs AS (
 {_grouped_heat("xs", _LIST_W, "data_through")}
 SELECT data_through, _zip, zip_name, {', '.join(config.SNAPSHOT_FEATURES)}, heat_score FROM g_scored"""
 
+
+def _snapshots(rows: str, key: str, name: str, months: int | None) -> str:
+    """The cross-sections ``xs`` of the latest months that occur, each on the panel as it stood then."""
+    limit = f"ORDER BY data_through DESC LIMIT {months}" if months else ""
+    return f"""ends AS (SELECT DISTINCT _period AS data_through FROM {rows} {limit}),
+xs AS (
+  SELECT data_through, {key}, arg_max({name}, strftime(_period, '%Y%m%d') || {name}) FILTER (WHERE {name} IS NOT NULL) AS {name},
+         {', '.join(f'avg({m}) AS {m}' for m in config.SNAPSHOT_FEATURES)}
+  FROM {rows} JOIN ends ON _period <= data_through AND _period >= CAST(data_through - INTERVAL 2 MONTH AS DATE)
+  GROUP BY data_through, {key} HAVING count(DISTINCT _period) >= 2
+)"""
+
+
+def _momentum(panel: str, rows: str, key: str, name: str) -> str:
+    return f"""WITH {panel},
+{_snapshots(rows, key, name, 2)},
+{_heat("xs", "pooled", _LIST_W)}
+SELECT {key}, q.{name}, p.heat_score AS heat_score_prev, q.heat_score AS heat_score_latest,
+       q.heat_score - p.heat_score AS delta, p.data_through AS prev_through, q.data_through AS latest_through
+FROM pooled q JOIN pooled p USING ({key}) WHERE q.data_through > p.data_through"""
+
+
+# Score change between the two latest months, both scored as one population.
+ZIP_SCORE_CHANGE = _momentum(ZIP_PANEL, "zip_rows", "_zip", "zip_name")
+COUNTY_SCORE_CHANGE = _momentum(COUNTY_PANEL, "county_rows", "county_fips", "county_name")
+
+# Scores of every month against the price growth of the following year.
+SCORES_AGAINST_GROWTH = f"""WITH {ZIP_PANEL},
+{_snapshots("zip_rows", "_zip", "zip_name", None)},
+{_grouped_heat("xs", _LIST_W, "data_through")},
+price AS (SELECT _zip, _period, avg(median_listing_price) AS price FROM zip_rows GROUP BY ALL HAVING avg(median_listing_price) >= 10000),
+counted AS (
+  SELECT s.data_through, s.heat_score, b.price / a.price - 1 AS growth
+  FROM g_scored s JOIN price a ON a._zip = s._zip AND a._period = s.data_through
+  JOIN price b ON b._zip = s._zip AND b._period = CAST(s.data_through + INTERVAL 12 MONTH AS DATE)
+  WHERE s.heat_score IS NOT NULL
+),
+middle AS (SELECT data_through, median(heat_score) AS middle FROM counted GROUP BY data_through)
+SELECT data_through, count(*) AS markets,
+       CASE WHEN min(heat_score) < max(heat_score) AND min(growth) < max(growth) THEN corr(heat_score, growth) END AS correlation,
+       avg(growth) FILTER (WHERE heat_score >= middle) AS hot_growth, avg(growth) FILTER (WHERE heat_score < middle) AS cool_growth
+FROM counted JOIN middle USING (data_through) GROUP BY data_through"""
+
+# Everything known about each ZIP.
+ZIP_PROFILES = f"""WITH listing AS ({ZIP_HEAT_SCORES}), change AS ({ZIP_SCORE_CHANGE}), sales AS ({SALES_HEAT_SCORES}), people AS ({DEMOGRAPHICS_BY_ZIP}),
+zips AS (SELECT _zip FROM listing UNION SELECT _zip FROM sales UNION SELECT _zip FROM people)
+SELECT _zip, l.zip_name, l.heat_score, c.delta, s.heat_score, l.median_listing_price, s.median_sale_price,
+       population, median_household_income, median_gross_rent, rent_burden_pct, homeownership_rate,
+       CASE WHEN median_household_income <> 0 THEN l.median_listing_price / median_household_income END
+FROM zips LEFT JOIN listing l USING (_zip) LEFT JOIN change c USING (_zip) LEFT JOIN sales s USING (_zip) LEFT JOIN people USING (_zip)"""
+
+# Yearly price growth per state by three sources.
+STATE_PRICE_SIGNALS = f"""WITH listing AS ({ZIP_HEAT_SCORES}), sales AS ({SALES_HEAT_SCORES}), idx AS ({PRICE_INDEX}),
+markets AS (SELECT _zip, {STATE} AS state, median_listing_price_yy FROM listing),
+growths AS (
+  SELECT state, count(*) AS markets, median(median_listing_price_yy) AS listing_growth, median(median_sale_price_yoy) AS sales_growth
+  FROM markets LEFT JOIN sales USING (_zip) WHERE state IS NOT NULL GROUP BY state
+),
+latest AS (SELECT max(period) AS latest FROM idx WHERE level = 'state'),
+three AS (
+  SELECT g.*, now.hpi / NULLIF(ago.hpi, 0) - 1 AS index_growth FROM growths g
+  LEFT JOIN idx now ON now.level = 'state' AND now.place = upper(g.state) AND now.period = (SELECT latest FROM latest)
+  LEFT JOIN idx ago ON ago.level = 'state' AND ago.place = upper(g.state) AND ago.period = (SELECT CAST(latest - INTERVAL 1 YEAR AS DATE) FROM latest)
+)
+SELECT state, markets, listing_growth, sales_growth, index_growth,
+       CASE WHEN (listing_growth IS NOT NULL)::INT + (sales_growth IS NOT NULL)::INT + (index_growth IS NOT NULL)::INT >= 2
+            THEN greatest(listing_growth, sales_growth, index_growth) - least(listing_growth, sales_growth, index_growth) END AS spread
+FROM three"""
+
+# Sales scores as they were known at the end of each publication month.
+SALES_SCORES_AS_PUBLISHED = f"""WITH {SALES_PANEL},
+months AS (SELECT DISTINCT CAST(date_trunc('month', last_updated) AS DATE) AS published_month FROM sales_panel),
+seen AS (
+  SELECT *, max(_period) OVER (PARTITION BY published_month) AS data_through
+  FROM sales_panel JOIN months ON last_updated < published_month + INTERVAL 1 MONTH
+),
+current AS (
+  SELECT DISTINCT * FROM (
+    SELECT * FROM seen WHERE _period >= CAST(data_through - INTERVAL 2 MONTH AS DATE)
+    QUALIFY last_updated = max(last_updated) OVER (PARTITION BY published_month, _zip, _period, period_duration)
+  )
+),
+xs AS (
+  SELECT published_month, _zip, data_through, {', '.join(f'avg({m}) AS {m}' for m in config.SALES_METRICS)}, count(DISTINCT _period) AS data_periods
+  FROM current GROUP BY published_month, _zip, data_through
+),
+{_grouped_heat("xs", _SALE_W, "published_month")}
+SELECT published_month, _zip, data_through, {', '.join(config.SALES_METRICS)}, data_periods, heat_score FROM g_scored"""
+
+
+def _required(source: str, names: list[str]) -> str:
+    return f"WHEN source = '{source}' THEN coalesce(list_has_all(header, {names!r}), false)"
+
+
+# The manifest after one run's downloads.
+MANIFEST_AFTER_RUN = f"""WITH last AS (
+  SELECT * FROM landed_files WHERE finished_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY name ORDER BY finished_at DESC, landing_id DESC) = 1
+),
+passed AS (
+  SELECT name, finished_at FROM last WHERE CASE {_required("zip_history", config.ZIP_REQUIRED)} {_required("zip_current", config.ZIP_CURRENT_REQUIRED)}
+    {_required("county_history", config.COUNTY_REQUIRED)} {_required("sales_tracker", config.SALES_REQUIRED)} ELSE true END
+)
+SELECT name, etag, last_modified, content_length, fetched_at FROM fetch_manifest WHERE name NOT IN (SELECT name FROM passed)
+UNION ALL
+SELECT p.name, s.etag, s.last_modified, s.content_length, p.finished_at FROM passed p LEFT JOIN source_probes s ON s.name = p.name AND s.probe_ok"""
+
 # Query name -> reference SQL of its exact result.
 ORACLES: dict[str, str] = {
     "read_zip_panel": READ_ZIP_PANEL,
@@ -557,7 +664,12 @@ ORACLES: dict[str, str] = {
     "detect_source_changes": SOURCE_CHANGES,
     "source_freshness": LOAD_AGE,
     "quarantine_panel_rows": QUARANTINED_ROWS,
-    "source_freshness": LOAD_AGE,
+    "county_momentum": COUNTY_SCORE_CHANGE,
+    "heat_score_backtest": SCORES_AGAINST_GROWTH,
+    "market_profile": ZIP_PROFILES,
+    "price_signals_by_state": STATE_PRICE_SIGNALS,
+    "sales_score_vintages": SALES_SCORES_AS_PUBLISHED,
+    "update_fetch_manifest_run": MANIFEST_AFTER_RUN,
 }
 
 

@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from marketheat.plans import forecasts, incremental, ingest, mining, oracles, reports, series, side_tables
+from marketheat.plans import forecasts, incremental, ingest, mining, oracles, reports, series, side_tables, signals, vintages
 from tests.conftest import duck, duck_rows, same_rows, spark_rows, table_dir
 
 
@@ -55,6 +55,12 @@ JOBS = {
     "load_demographics": side_tables.load_demographics,
     "detect_source_changes": incremental.detect_source_changes,
     "quarantine_panel_rows": incremental.quarantine_panel_rows,
+    "county_momentum": incremental.county_momentum,
+    "heat_score_backtest": signals.heat_score_backtest,
+    "market_profile": signals.market_profile,
+    "price_signals_by_state": signals.price_signals_by_state,
+    "sales_score_vintages": vintages.sales_score_vintages,
+    "update_fetch_manifest_run": incremental.record_landed_files,
 }
 
 FOLDERS = ["sf0.01", "odd"]
