@@ -105,7 +105,7 @@ def feature_bounds(
     bounds = _clip_bounds(valid, features, lo, hi, by, approx, accuracy)
     stacked = F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f)[0].alias("lo"), F.col(f)[1].alias("hi")) for f in features]))
     if not by:
-        return bounds.select(F.lit(counts.first()["valid"]).alias("valid"), stacked).select("feature", "valid", "lo", "hi")
+        return bounds.select(F.lit(counts.first()["valid"]).cast("bigint").alias("valid"), stacked).select("feature", "valid", "lo", "hi")
     return bounds.join(counts, by).select(*by, "valid", stacked).select(*by, "feature", "valid", "lo", "hi")
 
 
