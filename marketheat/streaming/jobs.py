@@ -14,15 +14,18 @@ file (for example one folder per publication), not overwrite an old one.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketheat import config
 from marketheat.operators import changes, history
 from marketheat.operators.merge_store import MergedTable
-from marketheat.plans import mining
+from marketheat.plans import inputs, mining
 from marketheat.session import materialize
-from marketheat.sources.sinks import replace_partitions, write_table
+from marketheat.sources.panels import clean_zip_panel
+from marketheat.sources.sinks import read_table, replace_partitions, write_table
 
 PANEL_SCHEMA = "_zip string, zip_name string, _period date, " + ", ".join(f"{m} double" for m in config.ZIP_METRICS)
 QUARANTINE_SCHEMA = "postal_code string, zip_name string, month_date_yyyymm string, reason string"
@@ -93,28 +96,37 @@ def merge_tracker_stream(spark: SparkSession, landing: str, target: str, checkpo
     return table
 
 
+def received_window(spark: SparkSession, received: str, lookback: int = config.LOOKBACK) -> tuple[DataFrame, date | None]:
+    """Received panel rows of the trailing ``lookback`` months, and the latest month (None without rows).
+
+    Rows are stored by month, so finding the latest reads no column and older months aren't opened.
+    """
+    rows = read_table(spark, received, f"{PANEL_SCHEMA}, batch_id bigint").drop("batch_id")
+    latest = inputs.latest_period(rows)
+    if latest is None:
+        return rows, None
+    return rows.where(F.col("_period") >= F.lit(inputs.month_start_minus(latest, lookback - 1))), latest
+
+
 def refresh_scores_stream(spark: SparkSession, landing: str, out: str, pattern: str | None = None, max_files: int | None = None, keep: int = config.MAX_SNAPSHOTS) -> str:
     """Rescore all ZIP markets whenever new listing rows land.
 
-    Every non-empty batch is appended to the received rows (under its batch
-    id), then the whole population is rescored: scores depend on every
-    market, so there is no streaming state beyond the received table. The
-    market scores are replaced and the latest month's snapshot is upserted
-    after each rescore. Returns the market scores path.
+    Every batch's keyed rows are stored under its batch id and their month,
+    then the whole population is rescored from the trailing months: scores
+    depend on every market, so there is no streaming state beyond the
+    received table. The market scores are replaced and the latest month's
+    snapshot is upserted after each rescore. Returns the market scores path.
     """
     received, scores_path, store = f"{out}/received", f"{out}/market_scores", f"{out}/score_history"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.limit(1).count() == 0:
+        rows = clean_zip_panel(batch).where(F.col("_zip").isNotNull() & F.col("_period").isNotNull())
+        # Few files for each month; a month with many rows is still split.
+        replace_partitions(_with_batch(rows, batch_id).hint("rebalance", "_period"), received, ["batch_id", "_period"])
+        window, latest = received_window(spark, received)
+        if latest is None:
             return
-        replace_partitions(_with_batch(batch, batch_id), received, ["batch_id"])
-        from marketheat.sources.panels import clean_zip_panel
-
-        rows = clean_zip_panel(spark.read.parquet(received).drop("batch_id"))
-        rows = rows.where(F.col("_zip").isNotNull() & F.col("_period").isNotNull())
-        scores = materialize(mining.zip_scores_with_clusters(rows))
-        write_table(scores, scores_path)
-        latest = rows.agg(F.max("_period")).first()[0]
+        scores = write_table(mining.zip_scores_with_clusters(window), scores_path)
         st = history.SnapshotStore(spark, store)
         st.record(history.snapshot_rows(scores, latest))
         st.retain(keep)

@@ -82,6 +82,28 @@ def test_refresh_stream_equals_batch_scores(spark, scratch):
     same_rows(spark_rows(got), spark_rows(want))
 
 
+def test_rescoring_reads_only_the_trailing_months(spark, scratch):
+    # Panel rows made up for the test; the older publication lands last.
+    source = spark.read.parquet(os.path.join(table_dir("sf0.001"), "zip_history.parquet"))
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+
+    def land(name, months):
+        one = source.limit(1).drop("month_date_yyyymm", "postal_code")
+        made = one.crossJoin(spark.createDataFrame([(m, z) for m in months for z in ("501", "502")], "month_date_yyyymm string, postal_code string"))
+        made.select(*source.columns).write.parquet(os.path.join(landing, name))
+        return jobs.refresh_scores_stream(spark, os.path.join(landing, "*"), out)
+
+    path = land("a", ["202511", "202512", "202601", "bad"])
+    assert {r["data_months"] for r in spark.read.parquet(path).collect()} == {3}
+    land("b", ["202001", "202510"])
+    assert {r["data_months"] for r in spark.read.parquet(path).collect()} == {3}
+    window, latest = jobs.received_window(spark, os.path.join(out, "received"))
+    assert latest == dt.date(2026, 1, 1)
+    assert window.count() == 6
+    scanned = window._jdf.queryExecution().executedPlan().toString()
+    assert "_period" in scanned.split("PartitionFilters: [")[1].split("]")[0]
+
+
 def test_tracker_stream_equals_batch_merge(spark, scratch):
     landing = os.path.join(scratch, "landing")
     split_landing(spark, os.path.join(table_dir("sf0.001"), "sales_tracker.parquet"), landing, parts=3)
