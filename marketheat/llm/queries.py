@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketheat.llm import exact_search, language, mixing, near_search, packing, quality, secret_scan, simhash, token_counts
+from marketheat.llm import exact_search, language, mixing, near_search, packing, quality, secret_scan, sharding, simhash, token_counts
 from marketheat.llm.common import bucket_of
 from marketheat.llm.vectors import usable
 
@@ -16,6 +16,8 @@ QUERY_EVERY = 20  # vectors whose id is divisible by this are the queries
 SCALE = 64  # the exact search compares floor(SCALE * component)
 TOKEN_LIMIT = 4096
 GOOD = 0.7
+SHARDS = 24
+ROW_BYTES = 8  # what a stored document takes beside its text
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -96,3 +98,12 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of every document a mix of the sources by weight takes."""
     return mixing.mix_plan(table(spark, sf_dir, "documents"))
+
+
+def sharded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The shard of every document by its id, its place there, and its shard once there is one more."""
+    text = F.coalesce("text", F.lit(""))
+    docs = table(spark, sf_dir, "documents").select("doc_id", (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    placed = sharding.shard_records(docs, "doc_id", [1] * SHARDS)
+    grown = sharding.shard_of(F.col("doc_id"), [1] * (SHARDS + 1))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", grown.alias("grown_shard"))
