@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketheat.llm import exact_search, language, mixing, near_search, packing, quality, secret_scan, sharding, simhash, token_counts
+from marketheat.llm import exact_search, language, mixing, near_search, packing, quality, secret_scan, sharding, simhash, token_counts, whitening
 from marketheat.llm.common import bucket_of
 from marketheat.llm.vectors import usable
 
@@ -17,6 +17,8 @@ SCALE = 64  # the exact search compares floor(SCALE * component)
 TOKEN_LIMIT = 4096
 GOOD = 0.7
 SHARDS = 24
+COMPONENTS = 16
+OFFSET = 1_000_000  # added to whole numbers that are whitened, so that none is negative
 ROW_BYTES = 8  # what a stored document takes beside its text
 
 
@@ -44,6 +46,25 @@ def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_search.nearest(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS)
 
 
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector along the 16 leading components: a row for each vector and component.
+
+    A vector's ``deviation`` from the mean is null if it exceeds a long.
+    """
+    vectors = table(spark, sf_dir, "embeddings").where(usable(F.col("embedding")))
+    whole = F.transform("embedding", lambda c: F.floor(F.lit(SCALE) * c.cast("double")) + OFFSET)
+    vectors = vectors.select("vec_id", whole.alias("vector"))
+    learned = whitening.learn_whitening(vectors, "vector", COMPONENTS)
+    n = F.lit(learned.n).cast("long")
+    apart = F.zip_with("vector", F.lit(learned.sums).cast("array<long>"), lambda x, total: n * x - total)
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    explained = F.lit(learned.explained.tolist()).cast("array<double>")
+    rows = vectors.select("vec_id", deviation.alias("deviation"), F.posexplode(learned.apply(F.col("vector"))).alias("at", "whitened"))
+    return rows.select(
+        "vec_id", (F.col("at") + 1).alias("component"), n.alias("n"), "deviation", "whitened", F.get(explained, F.col("at")).alias("explained"), F.lit(learned.identity_error).alias("identity_error")
+    )
+
+
 def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language of every document, learned from four fifths of them."""
     docs = table(spark, sf_dir, "documents").select("doc_id", "text", "lang")
