@@ -43,3 +43,23 @@ def with_running(df: DataFrame, group: list[str], block: Column, order: list[str
     same = [F.col(k).eqNullSafe(F.col(b)) for k, b in of_block.items()]
     joined = summed.join(before, same)
     return joined.select(*df.columns, *[(F.col(v) + F.col(b)).alias(v) for v, b in taken.items()])
+
+
+def in_order(df: DataFrame, by: list[str], place: str) -> DataFrame:
+    """``df`` stored in the order of ``by``, with ``place``: numbers that rise in that order, with gaps."""
+    return materialize(df.repartitionByRange(*by).sortWithinPartitions(*by).withColumn(place, F.monotonically_increasing_id()))
+
+
+def with_next(df: DataFrame, place: str, columns: list[str], name: str) -> DataFrame:
+    """A table stored by ``in_order``, with ``name``: the given columns of the row that follows in the whole table.
+
+    Each block of rows looks up its own; only its last row needs the first row of the next block.
+    """
+    at, head, of_block = (free_name(df, c) for c in ("block", "head", "of_block"))
+    rows = df.withColumn(at, F.shiftright(place, BLOCK_BITS))
+    row = F.struct(*columns)
+    firsts = rows.groupBy(at).agg(F.min_by(row, place).alias(head))
+    heads = firsts.select(F.col(at).alias(of_block), F.lead(head).over(Window.partitionBy().orderBy(at)).alias(head))
+    inside = rows.withColumn(name, F.lead(row).over(Window.partitionBy(at).orderBy(place)))
+    joined = inside.join(heads, F.col(at) == F.col(of_block))
+    return joined.select(*df.columns, F.coalesce(name, head).alias(name))
