@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from marketheat import config
 from marketheat.functions.columns import state_of
+from marketheat.operators import twins
 from marketheat.operators.matched_index import matched_index
 from marketheat.operators.series import monthly_series
 from marketheat.plans import inputs
+from marketheat.session import materialize, run_folder
+from marketheat.sources.sinks import write_table
 
 
 def listing_prices(rows: DataFrame, min_plausible: float = config.MIN_PLAUSIBLE_PRICE) -> DataFrame:
@@ -32,3 +35,16 @@ def matched_market_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = inputs.zip_rows(spark, data_dir)
     return matched_index(listing_prices(rows).join(market_states(rows), "_zip"), "state", "_zip")
+
+
+def market_twins(spark: SparkSession, data_dir: str, n: int = 10, min_months: int = 24, min_overlap: float = 0.8, out: str | None = None) -> DataFrame:
+    """The ``n`` markets whose listing prices moved most like each market's own, at whatever level.
+
+    Stored at ``out/twins``; ``out/comparisons`` tells how many pairs of
+    markets had to be compared.
+    """
+    out = out or run_folder(spark, "market-twins")
+    prices = materialize(listing_prices(inputs.zip_rows(spark, data_dir)))
+    found, compared = twins.market_twins(prices, n, min_months, min_overlap)
+    write_table(compared, f"{out}/comparisons")
+    return write_table(found, f"{out}/twins")
