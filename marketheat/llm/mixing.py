@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketheat.llm.common import WORD, free_name
+from marketheat.llm.numbering import BLOCK_BITS, with_running
 from marketheat.session import materialize
 
 WEIGHTS = (5, 2, 1)
@@ -80,10 +81,24 @@ def with_source(rows: DataFrame, sources: DataFrame, how: str = "inner") -> Data
     return rows.join(sources, same, how).drop(sources["source"])
 
 
-def taken_again() -> Column:
-    """Of a document's ``size`` words, how many are taken beyond the whole epochs."""
-    at_cut = F.floor(F.col("size") * F.col("part") / F.col("whole"))
-    return F.coalesce(F.when(F.col("key") < F.col("cut"), F.col("size")).when(F.col("key") == F.col("cut"), at_cut), F.lit(0)).cast("long")
+def with_taken_again(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``again``: how many of their ``size`` words are taken beyond the whole epochs.
+
+    ``rows`` have their source's limits. Those just at the cut share what is
+    left by running sums, so even a million copies of a short document
+    together take just that. They are stored for it; the others aren't moved.
+    """
+    at_cut = F.coalesce(F.col("key") == F.col("cut"), F.lit(False))
+    place, until = free_name(rows, "place"), free_name(rows, "until")
+    sharing = materialize(rows.where(at_cut).withColumn(place, F.monotonically_increasing_id()))
+    summed = with_running(sharing, ["source"], F.shiftright(place, BLOCK_BITS), [place], {until: F.col("size")})
+
+    def due(size: Column) -> Column:
+        return F.floor(size.cast("decimal(19,0)") * F.col("part") / F.col("whole"))
+
+    shared = summed.withColumn("again", (due(F.col(until)) - due(F.col(until) - F.col("size"))).cast("long")).drop(place, until)
+    before = F.when(F.col("key") < F.col("cut"), F.col("size")).otherwise(0).cast("long")
+    return rows.where(~at_cut).withColumn("again", before).unionByName(shared)
 
 
 def random_key(doc_id: str, text: str) -> Column:
@@ -95,13 +110,13 @@ def mix_plan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source
 
     Returns the id, ``size``, ``source_size``, ``target`` and ``taken``. At a
     source's cut only part of a document is taken, so that the source meets
-    its target to the word; repeated rows there share that part. The result
+    its target to the word; repeated rows there share that part word by word. The result
     depends on the rows alone, not on their order or partitions.
     """
     sized = docs.select(F.col(doc_id).alias("id"), F.col(source).alias("source"), words(F.col(text)).alias("size"), random_key(doc_id, text).alias("key"))
     sized = materialize(sized)
-    taken = F.col("epochs") * F.col("size") + taken_again()
-    return with_source(sized, cuts(sized, weights, most)).select(F.col("id").alias(doc_id), "size", "source_size", "target", taken.alias("taken"))
+    taken = F.col("epochs") * F.col("size") + F.col("again")
+    return with_taken_again(with_source(sized, cuts(sized, weights, most))).select(F.col("id").alias(doc_id), "size", "source_size", "target", taken.alias("taken"))
 
 
 def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", weights: tuple[int, ...] = WEIGHTS, most: int = MOST_EPOCHS) -> DataFrame:
@@ -113,11 +128,12 @@ def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str
     sized = docs.select(F.col(source).alias("source"), words(F.col(text)).alias("size"), random_key(doc_id, text).alias("key"))
     limits = cuts(materialize(sized), weights, most)
     row, copy = free_name(docs, "row"), free_name(docs, "copy_words")
-    rows = docs.select(F.struct(*docs.columns).alias(row), F.col(source).alias("source"), words(F.col(text)).alias("size"), random_key(doc_id, text).alias("key"))
-    again = taken_again()
+    rows = docs.select(F.struct(*docs.columns).alias(row), F.col(source).alias("source"), random_key(doc_id, text).alias("key"))
+    budgeted = with_taken_again(with_source(rows, limits).withColumn("size", words(F.col(row)[text])))
+    again = F.col("again")
     whole = F.when(F.col("size") > 0, F.col("epochs") + (again == F.col("size")).cast("long")).otherwise(0).cast("int")
     copies = F.concat(F.array_repeat(F.lit(-1).cast("long"), whole), F.when((again > 0) & (again < F.col("size")), F.array(again)).otherwise(F.array().cast("array<long>")))
-    mixed = with_source(rows, limits).select(row, F.explode(copies).alias(copy))
+    mixed = budgeted.select(row, F.explode(copies).alias(copy))
     cut = F.when(F.col(copy) < 0, F.col(row)[text]).otherwise(first_words(F.col(row)[text], F.col(copy)))
     return mixed.select(*[(cut if c == text else F.col(row)[c]).alias(c) for c in docs.columns])
 

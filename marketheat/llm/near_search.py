@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from marketheat.llm.exact_search import first_of_id
 from marketheat.llm.vectors import AT_ONCE, as_matrices, best, search_blocks
-from marketheat.session import ship_package
+from marketheat.session import materialize, ship_package
 
 TABLES = 8
 PROBES = 16
 BLOCK = 65536  # rows of a table searched in one task at a time
+_EVERYONE = -1  # the table whose only bucket holds all rows
 _EQUAL = 1e-9  # products nearer than this are compared again, summed in one fixed order
 
 
@@ -43,6 +44,8 @@ def rotated(vectors: np.ndarray, table: int) -> np.ndarray:
 
 def nearest_axes(vectors: np.ndarray, table: int, n: int) -> np.ndarray:
     """Numbers of the ``n`` signed axes nearest to each vector, the nearest first."""
+    if table == _EVERYONE:
+        return np.zeros((len(vectors), 1), int)
     r = rotated(vectors, table)
     return np.argsort(-np.concatenate([r, -r], axis=1), axis=1, kind="stable")[:, :n]
 
@@ -52,7 +55,8 @@ def nearest(queries: DataFrame, rows: DataFrame, k: int, tables: int = TABLES, p
 
     Both frames have ``vec_id`` (not null) and ``vector`` (not null, not
     zero). Only directions decide what is found, so the vectors should be of
-    about equal length. A query isn't compared with the row of its own id;
+    about equal length. A query that finds fewer than ``k`` rows in its
+    buckets is compared with all rows. A query isn't compared with the row of its own id;
     rows that repeat a ``vec_id`` count as one. Returns query_id, rank from
     1, vec_id and score.
     """
@@ -89,7 +93,13 @@ def nearest(queries: DataFrame, rows: DataFrame, k: int, tables: int = TABLES, p
     def in_tables(df: DataFrame) -> DataFrame:
         return df.select("vec_id", "vector", F.explode(F.sequence(F.lit(0), F.lit(tables - 1))).alias("table"))
 
-    found = search_blocks(in_tables(queries), in_tables(rows), look_up, "query_id long, vec_id long, score double", BLOCK, tables)
-    once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    schema = "query_id long, vec_id long, score double"
+    found = search_blocks(in_tables(queries), in_tables(rows), look_up, schema, BLOCK, tables)
+    once = materialize(found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")))
+    enough = once.groupBy(F.col("query_id").alias("vec_id")).agg(F.count(F.lit(1)).alias("found")).where(F.col("found") >= k)
+    short = materialize(queries.join(enough, "vec_id", "left_anti").select("vec_id", "vector"))
+    if not short.isEmpty():
+        asked, all_rows = (df.select("vec_id", "vector", F.lit(_EVERYONE).alias("table")) for df in (short, rows))
+        once = once.union(search_blocks(asked, all_rows, look_up, schema, BLOCK)).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return once.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

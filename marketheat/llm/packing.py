@@ -11,7 +11,8 @@ from __future__ import annotations
 import base64
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from marketheat.llm.common import free_name, text_udf
 from marketheat.session import ship_package
@@ -37,6 +39,25 @@ def load_encoding(ranks: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(ranks), pat_str=SPLIT, mergeable_ranks=tokens, special_tokens={END_OF_TEXT: len(tokens)})
 
 
+def encoder(ranks: str) -> Callable[[str], np.ndarray]:
+    """The function that gives a text's token numbers, special strings read as such.
+
+    The fast tokenizer gives up on a run of a million or so characters of one
+    kind. Such a text is encoded with the same vocabulary's ``.json`` file, which
+    lies beside the ranks and gives the same numbers more slowly.
+    """
+    fast = load_encoding(ranks)
+    thorough = cache(lambda: Tokenizer.from_file(f"{os.path.splitext(ranks)[0]}.json"))
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return np.array(thorough().encode(text, add_special_tokens=False).ids)
+
+    return encode
+
+
 def token_pieces(docs: DataFrame, ranks: str, text: str = "text", window: int = WINDOW, with_ids: bool = False) -> DataFrame:
     """``docs`` without the text, a row for each piece of a document of at most ``window`` tokens.
 
@@ -51,10 +72,10 @@ def token_pieces(docs: DataFrame, ranks: str, text: str = "text", window: int =
     fields = [("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()), ("doc_tokens", pa.int64()), *[("ids", pa.list_(pa.int32()))] * with_ids]
 
     def make():
-        encoding = load_encoding(ranks)
+        encode = encoder(ranks)
 
         def cut(t: str) -> list[dict]:
-            ids = np.append(encoding.encode_to_numpy(t, allowed_special="all"), END_OF_DOCUMENT).astype("<u4")
+            ids = np.append(encode(t), END_OF_DOCUMENT).astype("<u4")
             pieces = ((i, ids[i : i + window]) for i in range(0, len(ids), window))
             return [
                 {"start": i, "length": len(p), "ids_crc32": zlib.crc32(p.tobytes()), "doc_tokens": len(ids), **({"ids": p} if with_ids else {})}

@@ -57,6 +57,15 @@ def test_reruns_and_partitions_agree(spark, sample):
     assert first == sorted(map(tuple, mixing.mix_plan(docs.repartition(5, "text")).collect()))
 
 
+def test_a_source_of_copies_meets_its_target(spark, documents):
+    docs = documents([(1, "three short words", "en", "a")] * 3000 + [(2, "word " * 5000, "en", "b")])
+    rows = mixing.mix_plan(docs).where("source_size = 9000").collect()
+    assert abs(sum(r["taken"] for r in rows) - rows[0]["target"]) < 1
+    assert max(r["taken"] for r in rows) <= 9
+    words = sum(len(r["text"].split()) for r in mixing.mix(docs).where("source = 'a'").collect())
+    assert words == sum(r["taken"] for r in rows)
+
+
 def test_mixed_texts_have_the_planned_words(spark, documents):
     words = "one  two\tthree \n four five six seven"
     rows = [(i, f" {words} n{i}", "en", "big") for i in range(30)] + [(100 + i, words, "en", "a") for i in range(4)]

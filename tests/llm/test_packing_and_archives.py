@@ -57,6 +57,13 @@ def test_both_tokenizers_agree_on_odd_texts(tokenizer):
         assert encoding.encode(text, allowed_special="all") == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("run", [" ", "\n", "a", "漢"])
+def test_a_million_equal_characters_are_encoded(tokenizer, run):
+    text = f"before{run * 1_000_000}after"
+    encode = packing.encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    assert encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_best_fit():
     windows = packing.OpenWindows(10)
     assert windows.take(1) is None

@@ -56,3 +56,15 @@ def test_many_copies_of_one_vector(spark):
     df = spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()], "vec_id long, vector array<double>")
     asked = df.where("vec_id % 50 = 0")
     assert sorted(map(tuple, exact_search.top_k(asked, df, 7).collect())) == brute_force(vectors, list(range(0, 900, 50)), 7)
+
+
+@pytest.mark.parametrize("n", [1, 10, 21, 30])
+def test_few_vectors_are_all_found(spark, n):
+    """Vectors of many components lie in many buckets; still every query gets as many rows as there are."""
+    rng = np.random.default_rng(n)
+    vectors = {i: rng.normal(size=64) for i in range(n)}
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()], "vec_id long, vector array<double>")
+    got = sorted(map(tuple, near_search.nearest(df, df, 20).collect()))
+    assert len(got) == n * min(20, n - 1)
+    if n <= 20:
+        assert [r[:3] for r in got] == [r[:3] for r in brute_force(vectors, list(vectors), 20)]

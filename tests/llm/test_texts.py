@@ -99,6 +99,13 @@ def test_secrets_of_made_up_texts(spark, documents, tmp_path):
         check_secrets(r, rows[r["doc_id"]][1] or "")
 
 
+def test_long_runs_are_scanned_once():
+    """Made-up beginnings of web tokens, so many that looking ahead from each of them would take hours."""
+    token = "eyJ" + "a" * 12 + ".eyJ" + "b" * 12 + "." + "c" * 12
+    rule = next(r for r in secret_scan.RULES if r.kind == "web_token")
+    assert list(rule.spans("eyJ" * 1_000_000 + " " + token)) == [("web_token", 3_000_001, 3_000_001 + len(token))]
+
+
 def test_trigrams_that_a_rule_needs():
     assert secret_scan.trigram_query("AKIA[A-Z0-9]{12,}") == [{frozenset({b"aki", b"kia"})}]
     assert secret_scan.trigram_query("[0-9a-f]{32,}") == []
