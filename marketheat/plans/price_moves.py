@@ -1,4 +1,4 @@
-"""Jobs that compare how listing prices moved, whatever their level."""
+"""Jobs that study how markets move: against each other, over time and after macro series."""
 
 from __future__ import annotations
 
@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from marketheat import config
 from marketheat.functions.columns import state_of
-from marketheat.operators import twins
+from marketheat.operators import leading, regimes, skyline, twins, unusual
 from marketheat.operators.matched_index import matched_index
 from marketheat.operators.series import monthly_series
-from marketheat.plans import inputs
+from marketheat.plans import inputs, mining, side_tables
 from marketheat.session import materialize, run_folder
 from marketheat.sources.sinks import write_table
 
@@ -48,3 +48,35 @@ def market_twins(spark: SparkSession, data_dir: str, n: int = 10, min_months: in
     found, compared = twins.market_twins(prices, n, min_months, min_overlap)
     write_table(compared, f"{out}/comparisons")
     return write_table(found, f"{out}/twins")
+
+
+def market_regimes(spark: SparkSession, data_dir: str, min_points: int = 6, penalty: float = 0.02) -> DataFrame:
+    """When each market's price trend changed, and how fast prices grew a month in each phase."""
+    return regimes.growth_phases(listing_prices(inputs.zip_rows(spark, data_dir)), min_points, penalty)
+
+
+def unusual_months(spark: SparkSession, data_dir: str, metric: str = "median_listing_price") -> DataFrame:
+    """Every month of every market, with what its trend and season give for it, and whether it fits neither."""
+    return unusual.unusual_months(monthly_series(inputs.zip_rows(spark, data_dir), metric))
+
+
+def undominated_markets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored markets that no other market beats on all heat-score features, whatever the size of the weights."""
+    scored = mining.zip_scores_unclustered(spark, data_dir).where(F.col("heat_score").isNotNull())
+    features = config.LISTING_WEIGHTS
+    return skyline.undominated(materialize(scored.select("_zip", "zip_name", *features, "heat_score")), features)
+
+
+def leading_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Macro series whose quarterly changes come one to eight quarters before a state's price growth.
+
+    Copies of an index row count once. ``leads`` bounds the share of false findings over all tests.
+    """
+    quarter = F.col("year") * 4 + F.col("quarter")
+    index = inputs.raw(spark, data_dir, "hpi_state").where(F.col("hpi") > 0).groupBy(F.col("place").alias("state"), quarter.cast("int").alias("quarter"))
+    growth = leading.quarter_changes(index.agg(F.max("hpi").alias("value")), "state", lambda a, b: F.ln(b / a))
+    observed = side_tables.load_macro_series(spark, data_dir).where(F.col("value").isNotNull())
+    means = observed.groupBy("series_id", (F.year("date") * 4 + F.quarter("date")).alias("quarter")).agg(F.avg("value").alias("value"))
+    changes = leading.quarter_changes(means, "series_id", lambda a, b: b - a)
+    tests = leading.lagged_correlations(growth, changes)
+    return leading.with_discoveries(tests).select("state", "series_id", "lag", "pairs", "correlation", "leads")

@@ -40,3 +40,14 @@ def stream_refresh_scores(spark: SparkSession, landing: str, out: str | None = N
     out = out or run_folder(spark, "refresh-scores")
     path = jobs.refresh_scores_stream(spark, landing, out, pattern="zip_history*.parquet")
     return read_table(spark, path, jobs.SCORES_SCHEMA)
+
+
+def stream_month_close(spark: SparkSession, landing: str, out: str | None = None, whole_months: bool = True) -> DataFrame:
+    """Sales figures of every period whose first reports are in, as they stood at its deadline.
+
+    ``landing`` holds the tracker's publications, by month. Later reports are
+    kept in ``out/revisions``.
+    """
+    out = out or run_folder(spark, "month-close")
+    jobs.close_months_stream(spark, landing, out, whole_months=whole_months)
+    return jobs.released_months(spark, out)

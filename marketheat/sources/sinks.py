@@ -24,9 +24,14 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions of ``path`` that ``df`` holds rows for."""
+    """Replace only the partitions of ``path`` that ``df`` holds rows for.
+
+    The rows of a partition are brought together first, so each gets few
+    files; a partition with many rows is still split over several tasks.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)

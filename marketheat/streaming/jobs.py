@@ -14,7 +14,7 @@ file (for example one folder per publication), not overwrite an old one.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from marketheat import config
 from marketheat.operators import changes, history
 from marketheat.operators.merge_store import MergedTable
+from marketheat.operators.tracker import current_rows
 from marketheat.plans import inputs, mining
 from marketheat.session import materialize
-from marketheat.sources.panels import clean_zip_panel
+from marketheat.sources.panels import SALES_PANEL_COLUMNS, clean_sales_panel, clean_zip_panel
 from marketheat.sources.sinks import read_table, replace_partitions, write_table
 
 PANEL_SCHEMA = "_zip string, zip_name string, _period date, " + ", ".join(f"{m} double" for m in config.ZIP_METRICS)
@@ -34,6 +35,8 @@ SCORES_SCHEMA = (
     + ", ".join(f"{m} double" for m in config.ZIP_METRICS)
     + ", data_months bigint, heat_score double, cluster_id int, cluster_label string"
 )
+SALES_SCHEMA = "_zip string, _period date, period_duration int, last_updated timestamp, " + ", ".join(f"{m} double" for m in config.SALES_METRICS)
+WAIT_DAYS = 45  # after the end of a period, first reports are expected for so long
 
 
 def file_stream(spark: SparkSession, landing: str, pattern: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -121,8 +124,7 @@ def refresh_scores_stream(spark: SparkSession, landing: str, out: str, pattern:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = clean_zip_panel(batch).where(F.col("_zip").isNotNull() & F.col("_period").isNotNull())
-        # Few files for each month; a month with many rows is still split.
-        replace_partitions(_with_batch(rows, batch_id).hint("rebalance", "_period"), received, ["batch_id", "_period"])
+        replace_partitions(_with_batch(rows, batch_id), received, ["batch_id", "_period"])
         window, latest = received_window(spark, received)
         if latest is None:
             return
@@ -133,3 +135,57 @@ def refresh_scores_stream(spark: SparkSession, landing: str, out: str, pattern:
 
     _run(file_stream(spark, landing, pattern, max_files), handle, f"{out}/_checkpoints/refresh_scores", "refresh_scores")
     return scores_path
+
+
+def close_months_stream(
+    spark: SparkSession, landing: str, out: str, wait_days: int = WAIT_DAYS, whole_months: bool = False, pattern: str | None = None, max_files: int | None = None
+) -> None:
+    """Release each period's sales figures once its first reports are in, and keep later ones apart.
+
+    A period's deadline is 00:00 UTC ``wait_days`` days after it. Reports
+    published before it are kept in ``out/reports``; those published later, or
+    at an unknown time, go to ``out/revisions`` and never change what is
+    released. Publications land by calendar month, in any order within one.
+    So a period is released, to ``out/released``, when its deadline is past
+    at the start of the newest month that has landed. ``whole_months`` says
+    that this month has landed in full too, and releases what it closes.
+
+    Every batch replaces its own partitions, and a period is released once,
+    as a whole, so a restart neither loses nor repeats rows.
+    """
+    deadline = F.unix_date("_period") + wait_days
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        day = F.floor(F.unix_seconds("last_updated") / 86400).cast("int")
+        rows = materialize(_with_batch(clean_sales_panel(batch).distinct(), batch_id).withColumn("day", day))
+        on_time = F.coalesce(F.col("day") < deadline, F.lit(False))
+        replace_partitions(rows.where(on_time).drop("day"), f"{out}/reports", ["batch_id", "_period"])
+        replace_partitions(rows.where(~on_time).drop("day"), f"{out}/revisions", ["batch_id"])
+        replace_partitions(rows.groupBy("batch_id").agg(F.max("day").alias("day")), f"{out}/newest", ["batch_id"])
+        release(whole=False)
+
+    def release(whole: bool) -> None:
+        newest = read_table(spark, f"{out}/newest", "day int, batch_id bigint").agg(F.max("day")).first()[0]
+        if newest is None:
+            return
+        landed = date(1970, 1, 1) + timedelta(days=newest)
+        closed = deadline <= F.unix_date(F.lit(landed if whole else landed.replace(day=1)))
+        # Periods are calendar dates, so their list is short. It comes from folder names alone.
+        before = [r[0] for r in released_months(spark, out).select("_period").distinct().collect()]
+        reports = read_table(spark, f"{out}/reports", f"{SALES_SCHEMA}, batch_id bigint").where(closed & ~F.col("_period").isin(before))
+        first = current_rows(reports.select(*SALES_PANEL_COLUMNS), ["_zip", "_period", "period_duration"], "last_updated")
+        replace_partitions(first, f"{out}/released", ["_period"])
+
+    _run(file_stream(spark, landing, pattern, max_files), handle, f"{out}/_checkpoints/month_close", "month_close")
+    if whole_months:
+        release(whole=True)
+
+
+def released_months(spark: SparkSession, out: str) -> DataFrame:
+    """One row for each ZIP, period and duration of the released periods."""
+    return read_table(spark, f"{out}/released", SALES_SCHEMA).select(*SALES_PANEL_COLUMNS)
+
+
+def revisions(spark: SparkSession, out: str) -> DataFrame:
+    """Reports that came after their period's deadline, identical ones once."""
+    return read_table(spark, f"{out}/revisions", f"{SALES_SCHEMA}, batch_id bigint").select(*SALES_PANEL_COLUMNS).distinct()
