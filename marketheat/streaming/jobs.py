@@ -150,8 +150,9 @@ def close_months_stream(
     at the start of the newest month that has landed. ``whole_months`` says
     that this month has landed in full too, and releases what it closes.
 
-    Every batch replaces its own partitions, and a period is released once,
-    as a whole, so a restart neither loses nor repeats rows.
+    Every batch replaces its own partition, and each release adds one, as a
+    whole, for the periods whose deadlines passed since the last. So a restart
+    neither loses nor repeats rows.
     """
     deadline = F.unix_date("_period") + wait_days
 
@@ -159,7 +160,7 @@ def close_months_stream(
         day = F.floor(F.unix_seconds("last_updated") / 86400).cast("int")
         rows = materialize(_with_batch(clean_sales_panel(batch).distinct(), batch_id).withColumn("day", day))
         on_time = F.coalesce(F.col("day") < deadline, F.lit(False))
-        replace_partitions(rows.where(on_time).drop("day"), f"{out}/reports", ["batch_id", "_period"])
+        replace_partitions(rows.where(on_time).drop("day"), f"{out}/reports", ["batch_id"])
         replace_partitions(rows.where(~on_time).drop("day"), f"{out}/revisions", ["batch_id"])
         replace_partitions(rows.groupBy("batch_id").agg(F.max("day").alias("day")), f"{out}/newest", ["batch_id"])
         release(whole=False)
@@ -169,12 +170,15 @@ def close_months_stream(
         if newest is None:
             return
         landed = date(1970, 1, 1) + timedelta(days=newest)
-        closed = deadline <= F.unix_date(F.lit(landed if whole else landed.replace(day=1)))
-        # Periods are calendar dates, so their list is short. It comes from folder names alone.
-        before = [r[0] for r in released_months(spark, out).select("_period").distinct().collect()]
-        reports = read_table(spark, f"{out}/reports", f"{SALES_SCHEMA}, batch_id bigint").where(closed & ~F.col("_period").isin(before))
+        through = (landed if whole else landed.replace(day=1)) - timedelta(days=wait_days)
+        before = read_table(spark, f"{out}/released", f"{SALES_SCHEMA}, through date").agg(F.max("through")).first()[0]
+        # Plain dates reach the scan, whose statistics skip the batches of periods released before.
+        due = F.col("_period") <= F.lit(through)
+        if before is not None:
+            due &= F.col("_period") > F.lit(before)
+        reports = read_table(spark, f"{out}/reports", f"{SALES_SCHEMA}, batch_id bigint").where(due)
         first = current_rows(reports.select(*SALES_PANEL_COLUMNS), ["_zip", "_period", "period_duration"], "last_updated")
-        replace_partitions(first, f"{out}/released", ["_period"])
+        replace_partitions(first.withColumn("through", F.lit(through)), f"{out}/released", ["through"])
 
     _run(file_stream(spark, landing, pattern, max_files), handle, f"{out}/_checkpoints/month_close", "month_close")
     if whole_months:
@@ -183,7 +187,7 @@ def close_months_stream(
 
 def released_months(spark: SparkSession, out: str) -> DataFrame:
     """One row for each ZIP, period and duration of the released periods."""
-    return read_table(spark, f"{out}/released", SALES_SCHEMA).select(*SALES_PANEL_COLUMNS)
+    return read_table(spark, f"{out}/released", f"{SALES_SCHEMA}, through date").select(*SALES_PANEL_COLUMNS)
 
 
 def revisions(spark: SparkSession, out: str) -> DataFrame:
