@@ -22,7 +22,6 @@ STEP = 4  # bytes from one chunk to the next; a chunk is two steps long
 EMBEDDING = 8
 FILTERS = 32
 SAMPLE = 4000  # labelled documents to learn from, at most
-SAMPLE_CHARS = 8192  # of each of them, a stretch of so many characters, at most
 EPOCHS = 8
 _PIECE = 1 << 18  # bytes of a document looked at in one go
 
@@ -102,22 +101,18 @@ def train(texts: list[str], labels: list[float], epochs: int = EPOCHS, batch: in
     return net
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "quality", sample: int = SAMPLE, chars: int = SAMPLE_CHARS) -> Network:
+def learn_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "quality", sample: int = SAMPLE) -> Network:
     """Train on at most ``sample`` labelled documents, picked by a hash of their id.
 
-    Of a longer text a stretch of ``chars`` characters from a place picked
-    the same way is used. Both bounds hold for training alone; scores cover
-    whole texts. Rows without an id or label teach nothing, repeated labels
+    Their whole texts are read. The bound holds for training alone. Rows without an id or label teach nothing, repeated labels
     are averaged, and of texts that share an id one is used. Without any
     labelled document the network stays untrained. The picked ids, at most
     ``sample``, are broadcast, so documents aren't moved.
     """
     known = labels.where(F.col(label).isNotNull() & F.col(doc_id).isNotNull())
     picked = known.groupBy(doc_id).agg(F.avg(label).alias("label")).withColumn("pick", F.xxhash64(doc_id)).orderBy("pick", doc_id).limit(sample)
-    place = F.pmod("pick", F.greatest(F.length("text") - chars, F.lit(0)) + 1) + 1
     found = docs.select(doc_id, F.coalesce(text, F.lit("")).alias("text")).join(F.broadcast(picked), doc_id)
-    stretch = F.substr("text", place.cast("int"), F.lit(chars))
-    rows = found.groupBy(doc_id, "label").agg(F.max(stretch).alias("text")).orderBy(doc_id).collect()
+    rows = found.groupBy(doc_id, "label").agg(F.max("text").alias("text")).orderBy(doc_id).collect()
     return train([r["text"] for r in rows], [r["label"] for r in rows])
 
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import os
 import random
+import time
 import zlib
 from collections import defaultdict
 
@@ -111,11 +113,41 @@ def test_other_records_give_nothing(record):
     assert warc.derived(record) == []
 
 
-def test_archive_round_trip(spark, scratch):
+@pytest.mark.parametrize("unit", ["<a ", "<title>", "<a \"", "<!--", "<script>", "<p title='", "<", "&#9", "&#", "</title ", "<a href", "<a href=\"x' >"])
+def test_long_pages_of_unclosed_tags_take_seconds(unit):
+    start = time.monotonic()
+    warc.read_page(unit * (3_000_000 // len(unit)) + ">'")
+    warc.read_page(f"&#{'9' * 100_000};&#{'0' * 100_000}65;" + unit * 1000)
+    assert time.monotonic() - start < 20
+
+
+def test_numbered_characters():
+    assert warc.read_page("&#000065;&#x42;&#99999999999999;")[0] == "AB\ufffd"
+
+
+def test_encoded_bodies():
+    page = PAGE.encode()
+    plain = warc.derived(response(page))[1]["block"]
+    packed = gzip.compress(page)
+    chunks = b"".join(b"%x;part=1\r\n%s\r\n" % (len(packed[i : i + 50]), packed[i : i + 50]) for i in range(0, len(packed), 50)) + b"0\r\n\r\n"
+    kind = "Content-Type: text/html; charset=utf-8\r\n"
+    bodies = {
+        "Content-Encoding: gzip": packed,
+        "Content-Encoding: deflate": zlib.compress(page),
+        "content-encoding: GZIP\r\nTransfer-Encoding: chunked": chunks,
+        "Content-Encoding: gzip\r\nTransfer-Encoding: chunked\r\nX-Kept: as stored": page,
+    }
+    for header, body in bodies.items():
+        assert warc.derived(response(body, kind + header))[1]["block"] == plain
+    assert [r["record_type"] for r in warc.derived(response(page, kind + "Content-Encoding: br"))] == ["metadata"]
+
+
+@pytest.mark.parametrize("version", [b"WARC/1.0", b"WARC/1.1"])
+def test_archive_round_trip(spark, scratch, version):
     bodies = [PAGE.encode(), b"", "plain <words>\r\n\r\nmore".encode() * 30]
     with open(f"{scratch}/in.warc", "wb") as f:
         for i, body in enumerate(bodies):
-            f.write(b"WARC/1.1\r\n" + response(body, **{"WARC-Record-ID": f"<urn:uuid:{i}>"}) + b"\r\n\r\n")
+            f.write(version + b"\r\n" + response(body, **{"WARC-Record-ID": f"<urn:uuid:{i}>"}) + b"\r\n\r\n")
     made = warc.derive_records(warc.read_warc(spark, f"{scratch}/in.warc"))
     assert made.count() == 6
     warc.write_warc(made, f"{scratch}/out")
@@ -131,5 +163,7 @@ def test_archive_round_trip(spark, scratch):
 
 
 def test_null_records(spark):
-    rows = spark.createDataFrame([(1, None), (2, bytearray(b""))], "header long, record binary").withColumnRenamed("header", "page")
-    assert warc.derive_records(rows).count() == 0
+    rows = spark.createDataFrame([(1, None), (2, bytearray(b"")), (3, bytearray(response(b"x")))], "header long, record binary")
+    made = warc.derive_records(rows)
+    assert [r["header"] for r in made.collect()] == [3, 3]
+    assert made.columns[:5] == ["header", "record_type", "record_id", "refers_to", "header_"]
