@@ -65,12 +65,14 @@ def growth_phases(prices: DataFrame, min_points: int = 6, penalty: float = 0.02)
         x = (months.dt.year * 12 + months.dt.month).to_numpy(float)
         y = np.log(pdf["y"].to_numpy(float))
         found = best_phases(x, y, min_points, penalty)
+        dates = pdf["ds"].to_numpy(object)
         return pd.DataFrame(
             {
                 "_zip": pdf["_zip"].iloc[0],
                 "phase": range(1, len(found) + 1),
-                "start_ds": [pdf["ds"].iloc[a] for a, _ in found],
-                "end_ds": [pdf["ds"].iloc[b - 1] for _, b in found],
+                # Of dates even without a phase: an empty list would become numbers.
+                "start_ds": dates[np.array([a for a, _ in found], int)],
+                "end_ds": dates[np.array([b - 1 for _, b in found], int)],
                 "points": [b - a for a, b in found],
                 "monthly_growth": [np.expm1(np.polyfit(x[a:b] - x[a], y[a:b], 1)[0]) for a, b in found],
             }

@@ -63,6 +63,13 @@ def month(i: int) -> dt.date:
     return dt.date(2010 + i // 12, i % 12 + 1, 1)
 
 
+def test_short_series_have_no_phases(spark):
+    rows = [(z, month(m), 1e5 * 1.01**m) for z, n in (("long", 6), ("short", 5), ("single", 1)) for m in range(n)]
+    got = regimes.growth_phases(spark.createDataFrame(rows, "_zip string, ds date, y double")).collect()
+    assert [(r["_zip"], r["phase"], r["start_ds"], r["end_ds"], r["points"]) for r in got] == [("long", 1, month(0), month(5), 6)]
+    assert got[0]["monthly_growth"] == pytest.approx(0.01)
+
+
 def test_only_the_changed_month_is_unusual(spark):
     rng = np.random.default_rng(0)
     rows, changed = [], {}
