@@ -1,9 +1,9 @@
 """Streaming jobs over a landing folder of Parquet publications.
 
-Each job streams one source (matched by file name inside the landing
-folder), keeps its checkpoint and state in a fresh run folder under the
-session's shared storage, and returns the resulting table once everything
-that has landed is processed.
+Each job streams one source (matched by the names of files, or of folders of
+part files, inside the landing folder), keeps its checkpoint and state in a
+fresh run folder under the session's shared storage, and returns the
+resulting table once everything that has landed is processed.
 """
 
 from __future__ import annotations

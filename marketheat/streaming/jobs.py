@@ -14,6 +14,8 @@ file (for example one folder per publication), not overwrite an old one.
 
 from __future__ import annotations
 
+import os
+import re
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,20 +39,24 @@ SCORES_SCHEMA = (
 )
 SALES_SCHEMA = "_zip string, _period date, period_duration int, last_updated timestamp, " + ", ".join(f"{m} double" for m in config.SALES_METRICS)
 WAIT_DAYS = 45  # after the end of a period, first reports are expected for so long
+PARTITION_FOLDERS = "{,*=*/,*=*/*=*/,*=*/*=*/*=*/}"  # none, or up to three levels (year, month and day)
 
 
 def file_stream(spark: SparkSession, landing: str, pattern: str | None = None, max_files: int | None = None) -> DataFrame:
-    """A Parquet file stream of ``landing``, schema taken from the files already there."""
-    reader = spark.read
-    stream = spark.readStream
+    """A Parquet file stream of ``landing``, schema taken from what is already there.
+
+    With ``pattern``, only the publications with such names are read, each a
+    file or a folder of part files. They lie in ``landing`` or in its
+    partition folders, such as ``month=2026-01``.
+    """
+    path = os.path.join(landing, PARTITION_FOLDERS + pattern) if pattern else landing
+    stream = spark.readStream.schema(spark.read.parquet(path).schema)
     if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-        stream = stream.option("pathGlobFilter", pattern)
-    schema = reader.parquet(landing).schema
-    stream = stream.schema(schema)
+        # Partition columns are found below this folder, which can't hold wildcards.
+        stream = stream.option("basePath", re.split(r"[^/]*[*?\[{]", path)[0] or ".")
     if max_files:
         stream = stream.option("maxFilesPerTrigger", max_files)
-    return stream.parquet(landing)
+    return stream.parquet(path)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, name: str) -> None:

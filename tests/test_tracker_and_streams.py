@@ -7,9 +7,10 @@ import os
 
 from pyspark.sql import functions as F
 
+from marketheat import config
 from marketheat.operators.merge_store import MergedTable
 from marketheat.operators.tracker import current_rows, latest_publication
-from marketheat.plans import ingest, mining
+from marketheat.plans import ingest, mining, streams
 from marketheat.streaming import jobs
 from tests.conftest import same_rows, spark_rows, table_dir
 
@@ -110,3 +111,28 @@ def test_tracker_stream_equals_batch_merge(spark, scratch):
     table = jobs.merge_tracker_stream(spark, landing, os.path.join(scratch, "t"), os.path.join(scratch, "ck"), max_files=1)
     raw = spark.read.parquet(os.path.join(table_dir("sf0.001"), "sales_tracker.parquet"))
     same_rows(spark_rows(table.read(raw.schema)), spark_rows(current_rows(raw)))
+
+
+def land_folders(landing, name, *publications):
+    """Lands each publication as a folder of two part files, next to another source."""
+    for i, published in enumerate(publications):
+        published.repartition(2).write.parquet(os.path.join(landing, f"{name}_{i}.parquet"))
+    publications[0].limit(1).write.parquet(os.path.join(landing, "another_source.parquet"))
+
+
+def listings(spark, data):
+    """Raw ZIP panel rows made up for the test: ZIP and month, all figures equal."""
+    made = spark.createDataFrame(data, "postal_code string, month_date_yyyymm string")
+    return made.select("*", F.lit("Town, tx").alias("zip_name"), *[F.lit(20000.0).alias(m) for m in config.ZIP_METRICS])
+
+
+def test_panel_stream_reads_folders_of_part_files(spark, scratch):
+    land_folders(scratch, "zip_history", listings(spark, [("501", "202511"), ("501", "202511"), ("502", "bad")]), listings(spark, [("503", "202512")]))
+    got = streams.stream_panel_ingest(spark, scratch)
+    assert sorted((r["_zip"], r["_period"]) for r in got.collect()) == [("00501", dt.date(2025, 11, 1))] * 2 + [("00503", dt.date(2025, 12, 1))]
+
+
+def test_panel_stream_reads_partition_folders(spark, scratch):
+    listings(spark, [("501", "202511")]).write.parquet(os.path.join(scratch, "year=2025/month=11/zip_history.parquet"))
+    listings(spark, [("502", "202512")]).write.parquet(os.path.join(scratch, "year=2025/month=12/zip_history.parquet"))
+    assert sorted(r["_zip"] for r in streams.stream_panel_ingest(spark, scratch).collect()) == ["00501", "00502"]
