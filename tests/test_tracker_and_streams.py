@@ -136,3 +136,9 @@ def test_panel_stream_reads_partition_folders(spark, scratch):
     listings(spark, [("501", "202511")]).write.parquet(os.path.join(scratch, "year=2025/month=11/zip_history.parquet"))
     listings(spark, [("502", "202512")]).write.parquet(os.path.join(scratch, "year=2025/month=12/zip_history.parquet"))
     assert sorted(r["_zip"] for r in streams.stream_panel_ingest(spark, scratch).collect()) == ["00501", "00502"]
+
+
+def test_score_stream_reads_folders_of_part_files(spark, scratch):
+    land_folders(scratch, "zip_history", listings(spark, [("501", "202511"), ("502", "202510"), ("502", "202511")]), listings(spark, [("501", "202510"), ("501", "202512")]))
+    got = streams.stream_refresh_scores(spark, scratch)
+    assert sorted((r["_zip"], r["data_months"]) for r in got.collect()) == [("00501", 3), ("00502", 2)]
