@@ -138,6 +138,12 @@ def test_panel_stream_reads_partition_folders(spark, scratch):
     assert sorted(r["_zip"] for r in streams.stream_panel_ingest(spark, scratch).collect()) == ["00501", "00502"]
 
 
+def test_quarantine_stream_reads_folders_of_part_files(spark, scratch):
+    land_folders(scratch, "zip_history", listings(spark, [("501", "202511"), ("502", "bad"), ("502", "bad")]), listings(spark, [(None, "202512")]))
+    got = streams.stream_panel_quarantine(spark, scratch)
+    assert sorted((r["reason"], r["month_date_yyyymm"]) for r in got.collect()) == [("bad month", "bad")] * 2 + [("missing key", "202512")]
+
+
 def test_score_stream_reads_folders_of_part_files(spark, scratch):
     land_folders(scratch, "zip_history", listings(spark, [("501", "202511"), ("502", "202510"), ("502", "202511")]), listings(spark, [("501", "202510"), ("501", "202512")]))
     got = streams.stream_refresh_scores(spark, scratch)
