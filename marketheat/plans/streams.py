@@ -31,8 +31,9 @@ def stream_panel_quarantine(spark: SparkSession, landing: str, out: str | None =
 def stream_tracker_upsert(spark: SparkSession, landing: str, out: str | None = None) -> DataFrame:
     """The merged tracker after streaming every landed ``sales_tracker`` publication."""
     out = out or run_folder(spark, "tracker-upsert")
-    table = jobs.merge_tracker_stream(spark, landing, f"{out}/tracker", f"{out}/_checkpoint", pattern="sales_tracker*.parquet")
-    return table.read(spark.read.option("pathGlobFilter", "sales_tracker*.parquet").parquet(landing).schema)
+    pattern = "sales_tracker*.parquet"
+    table = jobs.merge_tracker_stream(spark, landing, f"{out}/tracker", f"{out}/_checkpoint", pattern=pattern)
+    return table.read(jobs.file_stream(spark, landing, pattern).schema)
 
 
 def stream_refresh_scores(spark: SparkSession, landing: str, out: str | None = None) -> DataFrame:

@@ -148,3 +148,12 @@ def test_score_stream_reads_folders_of_part_files(spark, scratch):
     land_folders(scratch, "zip_history", listings(spark, [("501", "202511"), ("502", "202510"), ("502", "202511")]), listings(spark, [("501", "202510"), ("501", "202512")]))
     got = streams.stream_refresh_scores(spark, scratch)
     assert sorted((r["_zip"], r["data_months"]) for r in got.collect()) == [("00501", 3), ("00502", 2)]
+
+
+def test_tracker_upsert_reads_folders_of_part_files(spark, scratch):
+    # Tracker rows made up for the test.
+    t1, t2 = dt.datetime(2026, 1, 1), dt.datetime(2026, 2, 1)
+    one, other = (("zip code", f"Zip Code: 0000{i}", "2025-12-31", 30, "All Residential") for i in (1, 2))
+    land_folders(scratch, "sales_tracker", rows(spark, [(*one, 1.0, t1), (*other, 5.0, t1)]), rows(spark, [(*one, 2.0, t2)]))
+    got = streams.stream_tracker_upsert(spark, scratch)
+    assert sorted((r["REGION"], r["MEDIAN_SALE_PRICE"]) for r in got.collect()) == [("Zip Code: 00001", 2.0), ("Zip Code: 00002", 5.0)]
