@@ -60,8 +60,10 @@ def file_stream(spark: SparkSession, landing: str, pattern: str | None = None, m
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, name: str) -> None:
+    # A session refuses a second active query of the same name. With the checkpoint
+    # in it, jobs over different folders run side by side, and one folder has one job.
     q = (
-        stream.writeStream.queryName(name)
+        stream.writeStream.queryName(f"{name} {checkpoint}")
         .foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

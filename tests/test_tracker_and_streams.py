@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
+from threading import Event
 
 from pyspark.sql import functions as F
 
@@ -144,6 +146,34 @@ def test_quarantine_stream_reads_folders_of_part_files(spark, scratch):
     assert sorted((r["reason"], r["month_date_yyyymm"]) for r in got.collect()) == [("bad month", "bad")] * 2 + [("missing key", "202512")]
 
 
+def side_by_side(monkeypatch, first, second):
+    """The results of two jobs, the second run as a whole while the first is in its batch."""
+    begun, go_on, with_batch = Event(), Event(), jobs._with_batch
+
+    def held(df, batch_id):
+        if not begun.is_set():
+            begun.set()
+            go_on.wait(60)
+        return with_batch(df, batch_id)
+
+    monkeypatch.setattr(jobs, "_with_batch", held)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(first)
+        try:
+            assert begun.wait(60)
+            result = second()
+        finally:
+            go_on.set()
+        return running.result(), result
+
+
+def test_quarantine_stream_runs_beside_the_panel_stream(spark, scratch, monkeypatch):
+    listings(spark, [("501", "202511"), ("502", "bad")]).write.parquet(os.path.join(scratch, "zip_history.parquet"))
+    panel, quarantine = side_by_side(monkeypatch, lambda: streams.stream_panel_ingest(spark, scratch), lambda: streams.stream_panel_quarantine(spark, scratch))
+    assert [r["_zip"] for r in panel.collect()] == ["00501"]
+    assert [r["postal_code"] for r in quarantine.collect()] == ["502"]
+
+
 def test_score_stream_reads_folders_of_part_files(spark, scratch):
     land_folders(scratch, "zip_history", listings(spark, [("501", "202511"), ("502", "202510"), ("502", "202511")]), listings(spark, [("501", "202510"), ("501", "202512")]))
     got = streams.stream_refresh_scores(spark, scratch)
