@@ -180,6 +180,14 @@ def test_score_stream_reads_folders_of_part_files(spark, scratch):
     assert sorted((r["_zip"], r["data_months"]) for r in got.collect()) == [("00501", 3), ("00502", 2)]
 
 
+def test_score_stream_runs_beside_that_of_another_landing(spark, scratch, monkeypatch):
+    landings = [os.path.join(scratch, name) for name in ("one", "other")]
+    for landing, postal_code in zip(landings, ("501", "502")):
+        listings(spark, [(postal_code, "202511"), (postal_code, "202512")]).write.parquet(os.path.join(landing, "zip_history.parquet"))
+    got = side_by_side(monkeypatch, *[lambda landing=landing: streams.stream_refresh_scores(spark, landing) for landing in landings])
+    assert [[r["_zip"] for r in scores.collect()] for scores in got] == [["00501"], ["00502"]]
+
+
 def test_tracker_upsert_reads_folders_of_part_files(spark, scratch):
     # Tracker rows made up for the test.
     t1, t2 = dt.datetime(2026, 1, 1), dt.datetime(2026, 2, 1)
